@@ -159,6 +159,38 @@ class CollocationJob:
         return stored
 
 
+class TypedCollocationJob(CollocationJob):
+    """The collocation job over already typed n-gram rows instead of raw
+    records: 1-gram rows (corpus, rec_key, ngram, year, occurrences) and
+    split 2-gram rows (corpus, rec_key, w1, w2, year, occurrences), with a
+    stop list of (corpus, word) entries."""
+
+    def __init__(self, unigram_rows: DataFrame, pair_rows: DataFrame, stopwords: DataFrame, k: int = DEFAULT_K) -> None:
+        self.unigram_records = unigram_rows
+        self.bigram_records = pair_rows
+        self._unigram_rows = unigram_rows
+        self._pair_rows = pair_rows
+        self._stop_entries = stopwords
+        self.k = k
+        self._persisted = []
+
+    @cached_property
+    def stopwords(self) -> DataFrame:
+        return side_table(self._stop_entries)
+
+    @cached_property
+    def valid_unigrams(self) -> DataFrame:
+        return self._unigram_rows
+
+    @cached_property
+    def split_bigrams(self) -> DataFrame:
+        return self._pair_rows
+
+    @cached_property
+    def rejected(self) -> DataFrame:
+        raise NotImplementedError("typed rows have no raw records to reject")
+
+
 def run_collocation_report(
     spark: SparkSession,
     unigram_path: str,
@@ -231,6 +263,3 @@ def order_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored pair in report order with its position in the decade."""
     return ranking.order_all_pairs(CollocationJob.from_folder(spark, data_dir).scored)
 
-
-def _named(df: DataFrame, **renames: str) -> DataFrame:
-    return df.select(*[F.col(c).alias(renames.get(c, c)) for c in df.columns])
