@@ -8,9 +8,10 @@ precision tie, and the words then break the tie deterministically.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cooccur.functions.parsing import evaluate_once
 from cooccur.functions.scoring import (
     binomial_parameters,
     g2_score,
@@ -28,6 +29,13 @@ def _counts():
     return F.col("c1"), F.col("c2"), F.col("c12"), F.col("n")
 
 
+def _with_raw(df: DataFrame, raw: Column) -> DataFrame:
+    """``df`` with ``_raw`` computed once per row: cleaning tests the raw
+    score several times, and a large expression must not be copied into
+    each test."""
+    return evaluate_once(df, df.columns, _raw=raw)
+
+
 def score_pairs(joined: DataFrame, method: str = "stable") -> DataFrame:
     """Adds ``llr``: G-squared of each pair, 0 where it is undefined or a
     table cell is negative.  ``method='product'`` uses the literal
@@ -38,7 +46,7 @@ def score_pairs(joined: DataFrame, method: str = "stable") -> DataFrame:
         raw = product_score(*_counts())
     else:
         raise ValueError(f"unknown scoring method: {method!r}")
-    return joined.withColumn("llr", zero_if_undefined(raw))
+    return _with_raw(joined, raw).withColumn("llr", zero_if_undefined(F.col("_raw"))).drop("_raw")
 
 
 def pair_probabilities(scored: DataFrame) -> DataFrame:
@@ -50,22 +58,21 @@ def pair_probabilities(scored: DataFrame) -> DataFrame:
 def product_scores(scored: DataFrame) -> DataFrame:
     """(corpus, decade, w1, w2, llr_product, llr): the literal formula,
     cleaned to 0 where undefined, beside the stable score."""
-    return scored.select(
-        "corpus", "decade", "w1", "w2", zero_if_undefined(product_score(*_counts())).alias("llr_product"), "llr"
-    )
+    raw = _with_raw(scored, product_score(*_counts()))
+    return raw.select("corpus", "decade", "w1", "w2", zero_if_undefined(F.col("_raw")).alias("llr_product"), "llr")
 
 
 def clean_scores(scored: DataFrame) -> DataFrame:
     """(corpus, decade, w1, w2, undefined, llr_clean) over the raw product
     score: undefined when null, NaN or infinite, then replaced by 0."""
-    raw = product_score(*_counts())
-    return scored.select(
+    raw = _with_raw(scored, product_score(*_counts()))
+    return raw.select(
         "corpus",
         "decade",
         "w1",
         "w2",
-        is_undefined(raw).alias("undefined"),
-        zero_if_undefined(raw).alias("llr_clean"),
+        is_undefined(F.col("_raw")).alias("undefined"),
+        zero_if_undefined(F.col("_raw")).alias("llr_clean"),
     )
 
 

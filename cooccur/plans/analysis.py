@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cooccur.functions.scoring import product_score, ranking_score, zero_if_undefined
+from cooccur.functions.scoring import ranking_score
 from cooccur.functions.text import code_points, without_spaces
 from cooccur.operators import counts, prepare, ranking
 from cooccur.operators.sizing import side_table
@@ -352,8 +352,7 @@ def score_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per corpus and decade, how many listed pairs the product-form score
     loses to zero, and the largest difference among the others."""
     report = _report(spark, data_dir)
-    product = zero_if_undefined(product_score(F.col("c1"), F.col("c2"), F.col("c12"), F.col("n")))
-    rows = report.withColumn("llr_product", product)
+    rows = ranking.product_scores(report)
     zeroed = (F.col("llr_product") == 0) & (F.col("llr") > 0)
     return rows.groupBy("corpus", "decade").agg(
         F.count(F.lit(1)).alias("listed"),

@@ -16,14 +16,31 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` spread over at least the default parallelism.
+
+    A large table arrives in many splits and is returned unchanged.  A small
+    file can be a single Parquet row group, which Spark reads in one task, so
+    all parsing downstream would run serially; it is hash-partitioned on
+    ``keys`` instead (deterministic on retry, unlike round-robin)."""
+    target = spark_parallelism(df.sparkSession)
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
+
+
+def spark_parallelism(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, 1)
+
+
 def unigram_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw 1-gram corpus records: rec_key, line, corpus, source_file, loaded_at."""
-    return _read(spark, data_dir, "unigram_records", schemas.RECORDS)
+    return spread(_read(spark, data_dir, "unigram_records", schemas.RECORDS), "rec_key")
 
 
 def bigram_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw 2-gram corpus records, same layout as the 1-gram records."""
-    return _read(spark, data_dir, "bigram_records", schemas.RECORDS)
+    return spread(_read(spark, data_dir, "bigram_records", schemas.RECORDS), "rec_key")
 
 
 def stopword_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,12 +50,12 @@ def stopword_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word-count stage lines left by an earlier run."""
-    return _read(spark, data_dir, "saved_word_counts", schemas.SAVED_COUNT_LINES)
+    return spread(_read(spark, data_dir, "saved_word_counts", schemas.SAVED_COUNT_LINES), "line")
 
 
 def saved_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair-count stage lines left by an earlier run."""
-    return _read(spark, data_dir, "saved_pair_counts", schemas.SAVED_COUNT_LINES)
+    return spread(_read(spark, data_dir, "saved_pair_counts", schemas.SAVED_COUNT_LINES), "line")
 
 
 def pair_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,4 +65,4 @@ def pair_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free-text documents: doc_id, text, lang, source, n_chars."""
-    return _read(spark, data_dir, "documents", schemas.DOCUMENTS)
+    return spread(_read(spark, data_dir, "documents", schemas.DOCUMENTS), "doc_id")
