@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cooccur.functions.parsing import evaluate_once
+from cooccur.plans import storage
 from cooccur.functions.scoring import (
     binomial_parameters,
     g2_score,
@@ -120,6 +121,11 @@ def order_all_pairs(scored: DataFrame, partitions: int | None = None) -> DataFra
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = [F.col("corpus"), F.col("decade"), F.desc("_r"), F.col("w1"), F.col("w2")]
+    # The arranged rows are read twice (for the offsets and for the output),
+    # so they are checkpointed to the shared checkpoint folder: both reads
+    # then see the same partitions and ids, whatever the sampling of range
+    # bounds or the order of shuffle blocks would give on recomputation.
+    storage.work_root(spark)
     arranged = (
         scored.select("corpus", "decade", "w1", "w2", "llr")
         .withColumn("_r", ranking_score(F.col("llr")))
@@ -127,6 +133,7 @@ def order_all_pairs(scored: DataFrame, partitions: int | None = None) -> DataFra
         .sortWithinPartitions(*key)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_id", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     pieces = arranged.groupBy("_part", "corpus", "decade").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_id").alias("_first")
@@ -136,9 +143,7 @@ def order_all_pairs(scored: DataFrame, partitions: int | None = None) -> DataFra
         "_part", "corpus", "decade", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
     )
     # Each partition holds one contiguous key range, so the offsets have at
-    # most (partitions + groups) rows: safe to broadcast.  Broadcasting keeps
-    # the range partitioning and order of the pairs, so the final sort on
-    # the same key needs no further shuffle.
+    # most (partitions + groups) rows: safe to broadcast.
     placed = arranged.join(F.broadcast(offsets), ["_part", "corpus", "decade"], "inner")
     pos = (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("bigint")
     return placed.orderBy(*key).select("corpus", "decade", pos.alias("pos"), "w1", "w2", "llr")

@@ -147,8 +147,13 @@ class StagedCollocationRun:
         return self.spark.read.parquet(f"{path}/typed")
 
     def run(self) -> DataFrame:
-        """Run (or resume) every stage and return the report."""
+        """Run (or resume) every stage in order and return the report."""
         self.quarantine()
+        self.totals()
+        self.word_counts()
+        self.pair_counts()
+        self.joined()
+        self.scores()
         return self.report()
 
 
