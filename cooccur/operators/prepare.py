@@ -59,14 +59,26 @@ def _is_valid() -> Column:
     return (F.col("_nf") == 5) & F.col("year").isNotNull() & F.col("occurrences").isNotNull()
 
 
-def parse_records(records: DataFrame, gram: int = UNIGRAM, keep_loaded_at: bool = False) -> DataFrame:
+def parse_records(
+    records: DataFrame, gram: int = UNIGRAM, keep_loaded_at: bool = False, on_error: str = "drop"
+) -> DataFrame:
     """Typed rows (corpus, rec_key, ngram, year, occurrences) of every valid
     record, repeats included.  The ngram is field 1 exactly as written; a
     2-gram is not split here, so a 2-gram with the wrong number of words is
-    still a valid 2-gram record (``split_bigrams`` drops it)."""
+    still a valid 2-gram record (``split_bigrams`` drops it).
+
+    ``on_error='drop'`` leaves malformed records to ``rejected_records``;
+    ``on_error='fail'`` stops the job at the first malformed record."""
+    if on_error not in ("drop", "fail"):
+        raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
     extra = ["loaded_at"] if keep_loaded_at else []
     typed = _typed(records, ["corpus", "rec_key", *extra], UNIGRAM)
-    return typed.where(_is_valid()).select("corpus", "rec_key", "ngram", "year", "occurrences", *extra)
+    if on_error == "fail":
+        message = F.concat(F.lit("malformed record, key "), F.col("rec_key").cast("string"))
+        checked = typed.where(F.when(_is_valid(), F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
+    else:
+        checked = typed.where(_is_valid())
+    return checked.select("corpus", "rec_key", "ngram", "year", "occurrences", *extra)
 
 
 def rejected_records(records: DataFrame, gram: int) -> DataFrame:
