@@ -72,34 +72,56 @@ def inconsistent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def decade_corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per corpus and decade with the rows at every step of the job.
 
-    Each step contributes a small per-decade aggregate; the aggregates are
-    stacked and summed once, so no join between large tables is needed."""
+    Each valid record is flagged kept or not in the same pass that counts it
+    (stop entries attached with a left join on the broadcast stop list), so
+    the records of each table are aggregated once; the word, pair and score
+    tables add one small per-decade count each.  The per-decade rows are
+    stacked and summed, so no join between large tables is needed."""
     job = _job(spark, data_dir)
     metrics = ["uni_valid", "uni_kept", "n", "words", "bi_valid", "bi_kept", "pairs", "scored"]
 
-    def part(df: DataFrame, metric: str, value=None) -> DataFrame:
-        agg = F.count(F.lit(1)) if value is None else F.sum(value)
-        base = df.groupBy("corpus", "decade").agg(agg.alias("_v"))
-        return base.select(
-            "corpus",
-            "decade",
-            *[(F.col("_v") if m == metric else F.lit(0)).cast("bigint").alias(m) for m in metrics],
+    def stop_flag(df: DataFrame, key, name: str) -> DataFrame:
+        listed = job.stopwords.select("corpus", F.col("word").alias("_key"), F.lit(True).alias(name))
+        return df.withColumn("_key", key).join(listed, ["corpus", "_key"], "left").drop("_key")
+
+    def stacked(df: DataFrame, **sums) -> DataFrame:
+        grouped = df.groupBy("corpus", "decade").agg(*[F.sum(v).alias(k) for k, v in sums.items()])
+        return grouped.select(
+            "corpus", "decade", *[(F.col(m) if m in sums else F.lit(0)).cast("bigint").alias(m) for m in metrics]
         )
 
+    one = F.lit(1)
+    t = without_spaces(F.col("ngram"))
+    uni = stop_flag(prepare.with_decade(job.valid_unigrams), F.lower(t), "_stop")
+    uni_kept = (code_points(t) >= prepare.MIN_WORD_LENGTH) & F.col("_stop").isNull()
+    uni_part = stacked(
+        uni,
+        uni_valid=one,
+        uni_kept=uni_kept.cast("bigint"),
+        n=F.when(uni_kept, F.col("occurrences")).otherwise(F.lit(0)),
+    )
+    split = prepare.with_decade(prepare.split_bigrams(job.valid_bigrams))
+    split = stop_flag(stop_flag(split, F.lower(F.col("w1")), "_stop1"), F.lower(F.col("w2")), "_stop2")
+    bi_kept = (
+        (code_points(F.col("w1")) >= prepare.MIN_WORD_LENGTH)
+        & (code_points(F.col("w2")) >= prepare.MIN_WORD_LENGTH)
+        & F.col("_stop1").isNull()
+        & F.col("_stop2").isNull()
+    )
+    valid_bi = stacked(prepare.with_decade(job.valid_bigrams), bi_valid=one)
+    kept_bi = stacked(split, bi_kept=bi_kept.cast("bigint"))
     parts = [
-        part(prepare.with_decade(job.valid_unigrams), "uni_valid"),
-        part(job.kept_unigrams, "uni_kept"),
-        part(job.kept_unigrams, "n", F.col("occurrences")),
-        part(job.word_counts, "words"),
-        part(prepare.with_decade(job.valid_bigrams), "bi_valid"),
-        part(job.kept_pairs, "bi_kept"),
-        part(job.pair_counts, "pairs"),
-        part(job.scored, "scored"),
+        uni_part,
+        stacked(job.word_counts, words=one),
+        valid_bi,
+        kept_bi,
+        stacked(job.pair_counts, pairs=one),
+        stacked(job.scored, scored=one),
     ]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    profile = stacked.groupBy("corpus", "decade").agg(*[F.sum(m).alias(m) for m in metrics])
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    profile = union.groupBy("corpus", "decade").agg(*[F.sum(m).alias(m) for m in metrics])
     valid_any = (F.col("uni_valid") > 0) | (F.col("bi_valid") > 0)
     return profile.where(valid_any).select("corpus", "decade", *metrics)
 
