@@ -17,7 +17,6 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cooccur.operators import counts, prepare, ranking
 from cooccur.operators.sizing import side_table

@@ -16,7 +16,7 @@ from cooccur.plans.staged import STAGES, StagedCollocationRun, StageStopped
 from cooccur.sources import schemas, stages
 from cooccur.streaming import jobs
 from tests.conftest import ngram_line, record_rows, records, stop_lines
-from tests.test_golden import BIGRAMS, UNIGRAMS, golden_job
+from tests.test_golden import UNIGRAMS, golden_job
 
 
 def _sorted(df, cols):
