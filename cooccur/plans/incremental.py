@@ -33,11 +33,12 @@ PAIR_KEYS = ["corpus", "decade", "w1", "w2"]
 class CountStore:
     """Versioned Parquet table of counts keyed by ``keys`` with value ``value``."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], value: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], value: str, with_totals: bool = False) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
         self.value = value
+        self.with_totals = with_totals
 
     def latest(self) -> tuple[int, dict]:
         """(version, state) of the latest complete version, (-1, {}) if none."""
@@ -63,6 +64,10 @@ class CountStore:
         if current is not None:
             combined = current.select(*self.keys, self.value).unionByName(combined)
         merged = combined.groupBy(*self.keys).agg(F.sum(self.value).alias(self.value))
+        if self.with_totals:
+            # Word counts carry the total n of their decade; every row of a
+            # decade that received new records gets the new total.
+            merged = counts.attach_totals(merged, counts.decade_totals(merged))
         target = f"{self.path}/v{version + 1}"
         merged.write.mode("errorifexists").parquet(f"{target}/data")
         storage.write_small_file(self.spark, f"{target}/{STATE_MARK}", json.dumps(state))
@@ -86,6 +91,8 @@ def word_counts_with_totals(store: CountStore) -> DataFrame | None:
     words = store.read()
     if words is None:
         return None
+    if store.with_totals:
+        return words.select("corpus", "decade", "word", "c", "n")
     return counts.attach_totals(words, counts.decade_totals(words)).select("corpus", "decade", "word", "c", "n")
 
 
@@ -124,7 +131,8 @@ def _run_incremental(spark: SparkSession, data_dir: str, kind: str, batches: int
     records = tables.unigram_records(spark, data_dir) if kind == "word" else tables.bigram_records(spark, data_dir)
     stopwords = side_table(prepare.stopword_list(tables.stopword_lines(spark, data_dir)))
     keys, value = (WORD_KEYS, "c") if kind == "word" else (PAIR_KEYS, "c12")
-    store = CountStore(spark, storage.new_run_dir(spark, f"incremental_{kind}_counts"), keys, value)
+    folder = storage.new_run_dir(spark, f"incremental_{kind}_counts")
+    store = CountStore(spark, folder, keys, value, with_totals=kind == "word")
     boundaries = load_boundaries(records, batches)
     for until in boundaries:
         merge_loaded_batch(store, records, stopwords, until, kind)

@@ -266,7 +266,11 @@ FROM bigram_records GROUP BY rec_key HAVING count(*) >= 2"""
 # Valid counts that loaded more than 72 hours after the first load.
 LATE_RECORD_IMPACT = _with(VALID_UNIGRAMS, VALID_BIGRAMS) + f"""
 , valid AS (SELECT 1 AS gram, * FROM valid_1 UNION ALL SELECT 2 AS gram, * FROM valid_2),
-  first_load AS (SELECT gram, corpus, min(loaded_at) AS first_at FROM valid WHERE loaded_at IS NOT NULL GROUP BY ALL)
+  first_load AS (
+    SELECT gram, corpus, min(loaded_at) AS first_at FROM (
+      SELECT 1 AS gram, corpus, loaded_at FROM unigram_records UNION ALL SELECT 2, corpus, loaded_at FROM bigram_records
+    ) WHERE loaded_at IS NOT NULL GROUP BY ALL
+  )
 SELECT v.gram, v.corpus, {_DECADE} AS decade,
        CAST(sum(CASE WHEN v.loaded_at > f.first_at + INTERVAL 72 HOUR THEN 1 ELSE 0 END) AS BIGINT) AS late_records,
        CAST(sum(CASE WHEN v.loaded_at > f.first_at + INTERVAL 72 HOUR THEN occurrences ELSE 0 END) AS BIGINT) AS late_occurrences,
@@ -547,7 +551,12 @@ COLLOCATIONS_FROM_SAVED_COUNTS = _with(SAVED_LINES) + f"""
   ),
   pairs AS (
     SELECT corpus, decade, w1, w2, CAST(sum(c12) AS BIGINT) AS c12 FROM saved_pairs
-    WHERE reason IS NULL AND decade <> 0 GROUP BY ALL
+    WHERE reason IS NULL AND decade <> 0
+      AND regexp_full_match(string_split(regexp_replace(line, '\t+\z', ''), chr(9))[4], '[+-]?[0-9]+')
+      AND regexp_full_match(string_split(regexp_replace(line, '\t+\z', ''), chr(9))[5], '[+-]?[0-9]+')
+      AND TRY_CAST(string_split(regexp_replace(line, '\t+\z', ''), chr(9))[4] AS BIGINT) IS NOT NULL
+      AND TRY_CAST(string_split(regexp_replace(line, '\t+\z', ''), chr(9))[5] AS BIGINT) IS NOT NULL
+    GROUP BY ALL
   ),
   scored AS (
     SELECT p.corpus, p.decade, p.w1, p.w2, a.c AS c1, b.c AS c2, p.c12, a.n,
