@@ -76,15 +76,29 @@ class CollocationJob:
         """(corpus, decade, word, c)."""
         return counts.word_counts(self.kept_unigrams)
 
+    @cached_property
+    def shared_word_counts(self) -> DataFrame:
+        """The word counts as read by the totals check and both pair joins.
+
+        Unless the run persisted them, they are checkpointed once to the
+        shared checkpoint folder: the 1-grams are then scanned and summed a
+        single time, the totals check and the joins read the same rows, and
+        the hash partitioning on (corpus, decade, word) is kept, so the joins
+        do not shuffle them again."""
+        if any(df is self.word_counts for df in self._persisted):
+            return self.word_counts
+        storage.work_root(self.unigram_records.sparkSession)
+        return self.word_counts.checkpoint(eager=True)
+
     @cached_property
     def totals(self) -> DataFrame:
         """(corpus, decade, n)."""
-        return counts.decade_totals(self.word_counts)
+        return counts.decade_totals(self.shared_word_counts)
 
     @cached_property
     def word_counts_with_totals(self) -> DataFrame:
         """(corpus, decade, word, c, n)."""
-        return counts.attach_totals(self.word_counts, self.totals)
+        return counts.attach_totals(self.shared_word_counts, self.totals)
 
     # ---- 2-grams ---------------------------------------------------------
     @cached_property
@@ -113,7 +127,7 @@ class CollocationJob:
     @cached_property
     def scored(self) -> DataFrame:
         """(corpus, decade, w1, w2, c1, c2, c12, n, llr) for every joined pair."""
-        joined = counts.attach_second_count(self.first_word_joined, self.word_counts)
+        joined = counts.attach_second_count(self.first_word_joined, self.shared_word_counts)
         return ranking.score_pairs(joined).select(*ranking.SCORED_COLUMNS)
 
     @cached_property
