@@ -1,7 +1,7 @@
 """Strict parsing of tab-separated record lines with built-in expressions.
 
-Lines are split the way the original line format is defined: trailing tabs do
-not make fields, while leading and doubled tabs do.  Numbers must be an
+Lines are split as the corpus line format defines: trailing tabs do not make
+fields, while leading and doubled tabs do.  Numbers must be an
 optional sign followed by ASCII digits; anything else (spaces, commas,
 decimals, exponents, or a value beyond the column's range) is invalid rather
 than coerced.
