@@ -552,10 +552,10 @@ COLLOCATIONS_FROM_SAVED_COUNTS = _with(SAVED_LINES) + f"""
   pairs AS (
     SELECT corpus, decade, w1, w2, CAST(sum(c12) AS BIGINT) AS c12 FROM saved_pairs
     WHERE reason IS NULL AND decade <> 0
-      AND regexp_full_match(string_split(regexp_replace(line, '\t+\z', ''), chr(9))[4], '[+-]?[0-9]+')
-      AND regexp_full_match(string_split(regexp_replace(line, '\t+\z', ''), chr(9))[5], '[+-]?[0-9]+')
-      AND TRY_CAST(string_split(regexp_replace(line, '\t+\z', ''), chr(9))[4] AS BIGINT) IS NOT NULL
-      AND TRY_CAST(string_split(regexp_replace(line, '\t+\z', ''), chr(9))[5] AS BIGINT) IS NOT NULL
+      AND regexp_full_match(string_split(regexp_replace(line, '\\t+\\z', ''), chr(9))[4], '[+-]?[0-9]+')
+      AND regexp_full_match(string_split(regexp_replace(line, '\\t+\\z', ''), chr(9))[5], '[+-]?[0-9]+')
+      AND TRY_CAST(string_split(regexp_replace(line, '\\t+\\z', ''), chr(9))[4] AS BIGINT) IS NOT NULL
+      AND TRY_CAST(string_split(regexp_replace(line, '\\t+\\z', ''), chr(9))[5] AS BIGINT) IS NOT NULL
     GROUP BY ALL
   ),
   scored AS (
