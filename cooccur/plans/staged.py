@@ -81,7 +81,7 @@ class StagedCollocationRun:
         """(corpus, decade, word, c, n) read back from the word-count text."""
 
         def write(p: str) -> None:
-            with_n = counts.attach_totals(self.job.word_counts, self.totals())
+            with_n = counts.attach_totals(self.job.shared_word_counts, self.totals())
             stages.write_stage(with_n, f"{p}/text", "word_counts")
 
         path = self._ensure("word_counts", write)
