@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from cooccur.operators import ranking
 from cooccur.plans.collocations import DEFAULT_K, CollocationJob
-from cooccur.plans.reviews import PAIR_KEY, latest_reviews
+from cooccur.plans.reviews import PAIR_KEY, latest_reviews, only_reviewed
 from cooccur.sources import tables
 
 GOOD_THRESHOLD = 0.5
@@ -80,7 +80,7 @@ def labelled_pairs(reviews: DataFrame, scored: DataFrame) -> DataFrame:
     """Every pair with a current verdict, its counts where it was scored, and
     label 1.0 for 'good'."""
     latest = latest_reviews(reviews).select(*PAIR_KEY, "verdict")
-    joined = latest.join(scored, PAIR_KEY, "left")
+    joined = latest.join(only_reviewed(scored, latest), PAIR_KEY, "left")
     return joined.withColumn("label", (F.col("verdict") == "good").cast("double"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cooccur.operators import ranking
+from cooccur.operators.sizing import side_table
 from cooccur.plans.collocations import CollocationJob
 from cooccur.sources import tables
 
@@ -37,6 +38,16 @@ def normalized_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
+def only_reviewed(pairs: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """The rows of a large pair table whose key was reviewed.
+
+    The reviewed keys are broadcast after a size check, so the large table is
+    filtered where it lies instead of being shuffled for a join; beyond the
+    bound this is a shuffled semi-join."""
+    keys = side_table(reviewed.select(*PAIR_KEY).distinct())
+    return pairs.join(keys, PAIR_KEY, "left_semi")
+
+
 def latest_reviews(reviews: DataFrame) -> DataFrame:
     """The current verdict of every reviewed pair: its latest non-pending
     review (ties broken by the larger review id) and the number of
@@ -103,7 +114,8 @@ def reviewed_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reviewed pair's verdict with its computed score and position."""
     latest = latest_review_per_pair(spark, data_dir)
     ordered = ranking.order_all_pairs(CollocationJob.from_folder(spark, data_dir).scored)
-    joined = latest.join(ordered.select(*PAIR_KEY, "pos", "llr"), PAIR_KEY, "left")
+    positions = only_reviewed(ordered.select(*PAIR_KEY, "pos", "llr"), latest)
+    joined = latest.join(positions, PAIR_KEY, "left")
     return joined.select(
         *PAIR_KEY,
         "verdict",
