@@ -384,3 +384,27 @@ def score_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     )
 
+
+
+def pair_score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How steady a listed pair's association is across decades.
+
+    For every pair in the top 100 of at least two decades of a corpus: the
+    number of decades listed, the span from first to last listed decade, the
+    mean, smallest and largest score, the sample standard deviation of the
+    score and the mean rank.  Lasting collocations have many listed decades
+    and a small spread; one-decade spikes never reach this table."""
+    report = _report(spark, data_dir)
+    return (
+        report.groupBy("corpus", "w1", "w2")
+        .agg(
+            F.count(F.lit(1)).alias("decades"),
+            (F.max("decade") - F.min("decade") + 1).alias("span"),
+            F.avg("llr").alias("mean_llr"),
+            F.min("llr").alias("min_llr"),
+            F.max("llr").alias("max_llr"),
+            F.stddev_samp("llr").alias("stddev_llr"),
+            F.avg("rank").alias("mean_rank"),
+        )
+        .where(F.col("decades") >= 2)
+    )

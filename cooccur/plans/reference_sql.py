@@ -636,3 +636,9 @@ def _deduplicated(sql: str) -> str:
 
 # Top 100 pairs counting each record key once.
 DEDUPLICATED_COLLOCATION_REPORT = _deduplicated(COLLOCATION_REPORT)
+
+# Spread of scores and ranks of pairs listed in several decades.
+PAIR_SCORE_STABILITY = _with(*CORE_STEPS) + _REPORT + """
+SELECT corpus, w1, w2, count(*) AS decades, max(decade) - min(decade) + 1 AS span, avg(llr) AS mean_llr,
+       min(llr) AS min_llr, max(llr) AS max_llr, stddev_samp(llr) AS stddev_llr, avg(rank) AS mean_rank
+FROM report GROUP BY corpus, w1, w2 HAVING count(*) >= 2"""
