@@ -310,19 +310,7 @@ def top_partners_of_word(spark: SparkSession, data_dir: str, word: str | None =
     most valid 'eng' 2-gram records (ties: smallest)."""
     job = _job(spark, data_dir)
     if word is None:
-        busiest = (
-            job.split_bigrams.where(F.col("corpus") == "eng")
-            .groupBy("w1")
-            .agg(F.count(F.lit(1)).alias("records"))
-            .orderBy(F.desc("records"), F.asc("w1"))
-            .limit(1)
-            .collect()
-        )
-        if not busiest:
-            return job.scored.limit(0).select(
-                "corpus", "decade", F.lit(0).alias("rank"), "w1", "w2", "c12", "llr"
-            )
-        word = busiest[0]["w1"]
+        word = busiest_first_word(job, "eng")
     rows = job.scored.where((F.col("corpus") == "eng") & (F.col("w1") == F.lit(word)))
     top = _top(rows, ["corpus", "decade"], [F.desc(ranking_score(F.col("llr"))), F.asc("w1"), F.asc("w2")], k)
     return top.select("corpus", "decade", "rank", "w1", "w2", "c12", "llr")
@@ -408,3 +396,42 @@ def pair_score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("decades") >= 2)
     )
+
+
+def busiest_first_word(job: CollocationJob, corpus: str = "eng") -> str | None:
+    """The first word carrying the most valid 2-gram records of a corpus
+    (ties: smallest by code point); one small aggregation, one value back."""
+    busiest = (
+        job.split_bigrams.where(F.col("corpus") == corpus)
+        .groupBy("w1")
+        .agg(F.count(F.lit(1)).alias("records"))
+        .orderBy(F.desc("records"), F.asc("w1"))
+        .limit(1)
+        .collect()
+    )
+    return busiest[0]["w1"] if busiest else None
+
+
+def word_association_profile(
+    spark: SparkSession, data_dir: str, word: str | None = None, corpus: str = "eng", k: int = 10
+) -> DataFrame:
+    """A word's strongest partners on both sides, per decade.
+
+    side 'right' ranks the pairs (word, partner), side 'left' the pairs
+    (partner, word); each side keeps its k best by the report ordering
+    (score rounded to six decimals, then the words).  By default the word is
+    the busiest first word of the corpus."""
+    job = _job(spark, data_dir)
+    if word is None:
+        word = busiest_first_word(job, corpus)
+    scored = job.scored.where(F.col("corpus") == corpus)
+    right = scored.where(F.col("w1") == F.lit(word)).select(
+        "corpus", "decade", F.lit("right").alias("side"), F.col("w2").alias("partner"), "w1", "w2", "c12", "llr"
+    )
+    left = scored.where(F.col("w2") == F.lit(word)).select(
+        "corpus", "decade", F.lit("left").alias("side"), F.col("w1").alias("partner"), "w1", "w2", "c12", "llr"
+    )
+    both = right.unionByName(left)
+    order = [F.desc(ranking_score(F.col("llr"))), F.asc("w1"), F.asc("w2")]
+    top = _top(both, ["corpus", "decade", "side"], order, k)
+    return top.select("corpus", "decade", "side", "rank", "partner", "c12", "llr")

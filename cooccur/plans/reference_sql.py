@@ -642,3 +642,20 @@ PAIR_SCORE_STABILITY = _with(*CORE_STEPS) + _REPORT + """
 SELECT corpus, w1, w2, count(*) AS decades, max(decade) - min(decade) + 1 AS span, avg(llr) AS mean_llr,
        min(llr) AS min_llr, max(llr) AS max_llr, stddev_samp(llr) AS stddev_llr, avg(rank) AS mean_rank
 FROM report GROUP BY corpus, w1, w2 HAVING count(*) >= 2"""
+
+# Strongest partners of the busiest first word on each side.
+WORD_ASSOCIATION_PROFILE = _with(*CORE_STEPS) + """
+, busiest AS (
+    SELECT w1 FROM split_bigrams WHERE corpus = 'eng' GROUP BY w1 ORDER BY count(*) DESC, w1 LIMIT 1
+  ),
+  sides AS (
+    SELECT corpus, decade, 'right' AS side, w2 AS partner, w1, w2, c12, llr FROM scored
+    WHERE corpus = 'eng' AND w1 = (SELECT w1 FROM busiest)
+    UNION ALL
+    SELECT corpus, decade, 'left' AS side, w1 AS partner, w1, w2, c12, llr FROM scored
+    WHERE corpus = 'eng' AND w2 = (SELECT w1 FROM busiest)
+  )
+SELECT corpus, decade, side, CAST(rank AS INTEGER) AS rank, partner, c12, llr FROM (
+  SELECT *, row_number() OVER (PARTITION BY corpus, decade, side ORDER BY round(llr, 6) DESC, w1, w2) AS rank
+  FROM sides
+) WHERE rank <= 10"""
