@@ -3,7 +3,7 @@
 A page is a row of text blocks.  A linear classifier gives each block a cost for
 being called boilerplate and one for being called content: the capacities of its
 edges to the two terminals.  Blocks that follow each other, or share a parent
-element, are joined by smoothness edges.  The minimum cut is the cheapest
+element, are joined by smoothness edges, within and outside of named boilerplate.  The minimum cut is the cheapest
 labelling; it settles short or unusual blocks by their surroundings.
 """
 
@@ -34,7 +34,7 @@ CONTAINERS = {"table", "ul", "ol", "dl", "div", "section", "article", "main", "a
 # Weights of the classifier, in log-odds for content.
 ELEMENT_WEIGHT = {
     "article": 4.0, "main": 3.0, "nav": -9.0, "footer": -9.0, "aside": -9.0, "form": -9.0, "menu": -9.0, "button": -9.0,
-    "dialog": -9.0, "header": -9.0,
+    "dialog": -9.0, "header": -9.0, "h1": 1.5, "h2": 1.5, "h3": 1.5,
 }
 NAMED_BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notice|"
@@ -45,9 +45,11 @@ NAMED_BOILERPLATE = re.compile(
 NAMED_CONTENT = re.compile(r"(?:^|[\s_-])(?:article|post|entry|story|content|body|text|main)(?:$|[\s_-])", re.IGNORECASE)
 BOILERPLATE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form", "menu"}
 NAME_WEIGHT = {"boilerplate": -9.0, "content": 2.0}
-BASE, PER_WORD, MOST_WORDS, LINKED, SENTENCE = -1.5, 0.08, 40, -5.0, 1.0
+BASE, PER_WORD, MOST_WORDS, LINKED, SENTENCE = -1.5, 0.15, 40, -6.0, 1.0
 
-SAME_PARENT, NEXT_BLOCK = 1.0, 0.3
+SAME_PARENT, NEXT_BLOCK = 0.5, 0.3
+# Surroundings below this weight are named as boilerplate.
+APART = -4.0
 
 
 class _Blocks(HTMLParser):
@@ -170,7 +172,7 @@ def main_text(html: str | None) -> str:
     parser = _Blocks()
     parser.feed(html)
     parser.close()
-    texts, costs, edges, last_child = [], [], [], {}
+    texts, costs, edges, last = [], [], [], {}
     for pieces, linked, weight, parent in parser.blocks:
         text = " ".join("".join(pieces).split())
         if not text:
@@ -179,11 +181,12 @@ def main_text(html: str | None) -> str:
         cost = BASE + PER_WORD * min(words, MOST_WORDS) + LINKED * min(1.0, linked / len(text)) + weight
         costs.append(cost + SENTENCE * bool(re.search(r"[.!?…。]['\")»”]*$", text)))
         texts.append(text)
-        if n:
-            edges.append((n - 1, n, NEXT_BLOCK))
-        if parent in last_child:
-            edges.append((last_child[parent], n, SAME_PARENT))
-        last_child[parent] = n
+        # An advert amid an article says nothing about the blocks around it.
+        apart = weight < APART
+        for near, closeness in (((None, apart), NEXT_BLOCK), ((parent, apart), SAME_PARENT)):
+            if near in last:
+                edges.append((last[near], n, closeness))
+            last[near] = n
     return "\n".join(text for text, kept in zip(texts, minimum_cut(costs, edges)) if kept)
 
 

@@ -8,6 +8,8 @@ quota has room for.  Unlinked documents then fill every shard to its exact size.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,11 +49,12 @@ def _propagate(cells: DataFrame, shards: int, quota: int, rounds: int) -> DataFr
     return cells
 
 
-def assign_shards(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, rounds: int = ROUNDS, keep: Sequence[str] = ()) -> DataFrame:
     """``shard`` and ``slot`` for every row of ``docs`` (doc_id, text).
 
     Returns doc_id, size (UTF-8 bytes of the text plus 1), text_crc32, link (digest
-    of the text), shard and slot, a gapless number from 0 in the shard.  Row
+    of the text), the columns named in ``keep``, which should be short and sortable,
+    shard and slot, a gapless number from 0 in the shard.  Row
     counts of shards differ by one at most.  A null text counts as empty.
     Repeated rows are separate, linked rows.  A group larger than a shard fills
     several.  An empty table gives an empty result."""
@@ -62,6 +65,7 @@ def assign_shards(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFra
             (F.octet_length(text) + 1).cast("bigint").alias("size"),
             F.crc32(text).alias("text_crc32"),
             F.unhex(F.sha2(text, 256)).alias("link"),
+            *keep,
         ).withColumn("start", F.pmod(F.xxhash64("doc_id", "size"), F.lit(shards)).cast("int")),
         "shard-rows",
     )
@@ -73,7 +77,7 @@ def assign_shards(docs: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFra
     cells = _propagate(cells, shards, total // shards, rounds)
 
     placed = store(attach(rows, cells, ["link", "start"], "n", total).drop("n", "start"), "shard-placed")
-    order = ["doc_id", "link", "size"]
+    order = ["doc_id", "link", "size", *keep]
     linked_rows = number_rows(placed.where("shard is not null"), "shard", order, "slot", total)
     quota = F.element_at(F.array(*[F.lit(q) for q in quotas]), F.col("shard") + 1)
     linked_rows = store(linked_rows.withColumn("fits", F.col("slot") < quota), "shard-linked")
