@@ -146,4 +146,5 @@ def order_all_pairs(scored: DataFrame, partitions: int | None = None) -> DataFra
     # most (partitions + groups) rows: safe to broadcast.
     placed = arranged.join(F.broadcast(offsets), ["_part", "corpus", "decade"], "inner")
     pos = (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("bigint")
-    return placed.orderBy(*key).select("corpus", "decade", pos.alias("pos"), "w1", "w2", "llr")
+    # The checkpointed partitions are in order already, and a broadcast join keeps it.
+    return placed.select("corpus", "decade", pos.alias("pos"), "w1", "w2", "llr")

@@ -131,7 +131,7 @@ def frequent_words_per_decade(spark: SparkSession, data_dir: str, k: int = 20) -
     share of the decade total."""
     wc = _job(spark, data_dir).word_counts_with_totals
     top = _top(wc, ["corpus", "decade"], [F.desc("c"), F.asc("word")], k)
-    return top.select("corpus", "decade", "rank", "word", "c", (F.col("c") / F.col("n")).alias("share"))
+    return top.select("corpus", "decade", "rank", "word", "c", F.try_divide("c", "n").alias("share"))
 
 
 def stopword_token_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +165,7 @@ def word_frequency_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     per_word = kept.groupBy("corpus", "year", "word").agg(F.sum("occurrences").alias("c"))
     per_year = kept.groupBy("corpus", "year").agg(F.sum("occurrences").alias("_year_total"))
     return per_word.join(side_table(per_year), ["corpus", "year"], "inner").select(
-        "corpus", "year", "word", "c", (F.col("c") / F.col("_year_total")).alias("share")
+        "corpus", "year", "word", "c", F.try_divide("c", "_year_total").alias("share")
     )
 
 
@@ -193,7 +193,7 @@ def rising_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Per corpus and decade, the k words whose share of the text grew most
     since the previous decade (a word absent there had share 0)."""
     job = _job(spark, data_dir)
-    wc = job.word_counts_with_totals.withColumn("share", F.col("c") / F.col("n"))
+    wc = job.word_counts_with_totals.withColumn("share", F.try_divide("c", "n"))
     previous = wc.select(
         "corpus", (F.col("decade") + 1).alias("decade"), "word", F.col("share").alias("prev_share")
     )
@@ -222,7 +222,7 @@ def pair_rows_by_first_word(spark: SparkSession, data_dir: str, k: int = 20) ->
     per_corpus = split.groupBy("corpus").agg(F.count(F.lit(1)).alias("_all"))
     top = _top(per_word, ["corpus"], [F.desc("records"), F.asc("w1")], k)
     return top.join(side_table(per_corpus), ["corpus"], "inner").select(
-        "corpus", "rank", "w1", "records", (F.col("records") / F.col("_all")).alias("share"), "occurrences"
+        "corpus", "rank", "w1", "records", F.try_divide("records", "_all").alias("share"), "occurrences"
     )
 
 

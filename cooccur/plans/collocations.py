@@ -7,15 +7,13 @@ top pairs of every corpus and decade.
 
 ``CollocationJob`` composes the operators into one lazy plan and exposes every
 intermediate table, so each stage can be inspected, stored or reused.  The
-word counts feed the totals and both joins; ``persist_word_counts`` computes
-them once per run.
+word counts feed the totals and both joins and are checkpointed once per run.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cooccur.operators import counts, prepare, ranking
@@ -44,7 +42,6 @@ class CollocationJob:
         self.bigram_records = bigram_records
         self.stopword_lines = stopword_lines
         self.k = k
-        self._persisted: list[DataFrame] = []
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, **options) -> CollocationJob:
@@ -80,13 +77,10 @@ class CollocationJob:
     def shared_word_counts(self) -> DataFrame:
         """The word counts as read by the totals check and both pair joins.
 
-        Unless the run persisted them, they are checkpointed once to the
-        shared checkpoint folder: the 1-grams are then scanned and summed a
-        single time, the totals check and the joins read the same rows, and
-        the hash partitioning on (corpus, decade, word) is kept, so the joins
-        do not shuffle them again."""
-        if any(df is self.word_counts for df in self._persisted):
-            return self.word_counts
+        They are checkpointed once to the shared checkpoint folder, so the
+        1-grams are scanned and summed a single time.  Both sides of the pair
+        joins are then shuffled, which lets Spark split the partition of a
+        word that starts a large share of all pairs."""
         storage.work_root(self.unigram_records.sparkSession)
         return self.word_counts.checkpoint(eager=True)
 
@@ -144,66 +138,18 @@ class CollocationJob:
         )
 
     # ---- execution -----------------------------------------------------------
-    def persist_word_counts(self) -> None:
-        """Compute the word counts once for the totals and both joins.
-
-        Cached blocks lost with an executor are recomputed from lineage."""
-        self.word_counts.persist(StorageLevel.MEMORY_AND_DISK)
-        self._persisted.append(self.word_counts)
-
-    def release(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
-
     def write_outputs(self, output_dir: str) -> DataFrame:
         """Write the quarantine, the typed report and the text report under
         ``output_dir`` (which must not exist) and return the stored report."""
         spark = self.unigram_records.sparkSession
         storage.require_absent(spark, output_dir)
         self.rejected.write.mode("errorifexists").parquet(f"{output_dir}/quarantine")
-        self.persist_word_counts()
-        try:
-            self.report.write.mode("errorifexists").parquet(f"{output_dir}/report")
-        finally:
-            self.release()
+        self.report.write.mode("errorifexists").parquet(f"{output_dir}/report")
         stored = spark.read.parquet(f"{output_dir}/report")
         stages.write_report(stored, f"{output_dir}/report_text")
         return stored
 
 
-class TypedCollocationJob(CollocationJob):
-    """The collocation job over already typed n-gram rows instead of raw
-    records: 1-gram rows (corpus, rec_key, ngram, year, occurrences) and
-    split 2-gram rows (corpus, rec_key, w1, w2, year, occurrences), with a
-    stop list of (corpus, word) entries."""
-
-    def __init__(self, unigram_rows: DataFrame, pair_rows: DataFrame, stopwords: DataFrame, k: int = DEFAULT_K) -> None:
-        self.unigram_records = unigram_rows
-        self.bigram_records = pair_rows
-        self._unigram_rows = unigram_rows
-        self._pair_rows = pair_rows
-        self._stop_entries = stopwords
-        self.k = k
-        self._persisted = []
-
-    @cached_property
-    def stopwords(self) -> DataFrame:
-        return side_table(self._stop_entries)
-
-    @cached_property
-    def valid_unigrams(self) -> DataFrame:
-        return self._unigram_rows
-
-    @cached_property
-    def split_bigrams(self) -> DataFrame:
-        return self._pair_rows
-
-    @cached_property
-    def rejected(self) -> DataFrame:
-        raise NotImplementedError("typed rows have no raw records to reject")
-
-
 def run_collocation_report(
     spark: SparkSession,
     unigram_path: str,
@@ -262,11 +208,7 @@ def report_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     also written as text with each decade's lines together, best first."""
     job = CollocationJob.from_folder(spark, data_dir)
     out = storage.new_run_dir(spark, "report_text_lines")
-    job.persist_word_counts()
-    try:
-        job.report.write.parquet(f"{out}/report")
-    finally:
-        job.release()
+    job.report.write.parquet(f"{out}/report")
     stored = spark.read.parquet(f"{out}/report")
     stages.write_report(stored, f"{out}/report_text")
     return stages.report_lines(stored)

@@ -106,9 +106,9 @@ def merge_loaded_batch(store: CountStore, records: DataFrame, stopwords: DataFra
     if last is not None and until.isoformat() <= last:
         return False
     window = F.col("loaded_at") <= F.lit(until)
-    if last is None:
+    if "loaded_through" not in state:
         window = window | F.col("loaded_at").isNull()
-    else:
+    elif last is not None:
         window = window & (F.col("loaded_at") > F.lit(datetime.fromisoformat(last)))
     batch = records.where(window)
     delta = kept_word_rows(batch, stopwords) if kind == "word" else kept_pair_rows(batch, stopwords)

@@ -14,6 +14,8 @@ attempt.  Nothing is deleted, so a restart never depends on cleaning up.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import uuid
 from collections.abc import Callable
 
@@ -45,6 +47,18 @@ class StagedCollocationRun:
         self.k = k
         self.stop_after = stop_after
         self.executed: list[str] = []
+        self._claim_folder()
+
+    def _claim_folder(self) -> None:
+        """Note k and the input files with the run; refuse a folder made with others."""
+        inputs = sorted({*self.job.unigram_records.inputFiles(), *self.job.bigram_records.inputFiles()})
+        settings = json.dumps({"k": self.k, "inputs": hashlib.sha256("\n".join(inputs).encode()).hexdigest()})
+        mark = f"{self.run_dir}/settings.json"
+        known = storage.read_small_file(self.spark, mark)
+        if known is None:
+            storage.write_small_file(self.spark, mark, settings)
+        elif known != settings:
+            raise ValueError(f"{self.run_dir} was made with another k or other inputs")
 
     # ---- attempts and marks ------------------------------------------------
     def complete_attempt(self, stage: str) -> str | None:
@@ -203,8 +217,14 @@ def top_pairs_report_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_collocation_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the staged job to the end, resuming from complete stages."""
-    return _run(spark, data_dir, "resume_collocation_run").run()
+    """Run the staged job up to its pair counts, as if it had been stopped
+    there, and take it up again in the same folder: complete stages are read."""
+    folder = storage.new_run_dir(spark, "resume_collocation_run")
+    try:
+        StagedCollocationRun(CollocationJob.from_folder(spark, data_dir), folder, stop_after="pair_counts").run()
+    except StageStopped:
+        pass
+    return StagedCollocationRun(CollocationJob.from_folder(spark, data_dir), folder).run()
 
 
 def stage_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

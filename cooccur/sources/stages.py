@@ -49,8 +49,8 @@ def write_stage(df: DataFrame, path: str, layout: str, mode: str = "errorifexist
 def read_stage(spark: SparkSession, path: str, layout: str) -> DataFrame:
     """Read a stage table written by ``write_stage`` with its explicit schema.
 
-    Lines with the wrong number of fields or a number that does not parse
-    are skipped, so a stage is only ever read as the complete rows it holds.
+    A line with the wrong number of fields or a number that does not parse
+    means that a finished stage was damaged, and fails the read.
     """
     columns = STAGE_LAYOUTS[layout]
     lines = (
@@ -81,7 +81,8 @@ def read_stage(spark: SparkSession, path: str, layout: str) -> DataFrame:
     for check in checks[1:]:
         ok = ok & check
     schema = stage_schema(layout)
-    out = lines.where(ok).select(F.col("corpus"), *typed)
+    damaged = F.raise_error(F.concat(F.lit("damaged stage line: "), F.col("value"))).cast("boolean")
+    out = lines.where(F.when(ok, True).otherwise(damaged)).select(F.col("corpus"), *typed)
     return out.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

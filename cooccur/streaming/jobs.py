@@ -29,6 +29,7 @@ from cooccur.plans.incremental import (
     kept_word_rows,
     word_counts_with_totals,
 )
+from cooccur.plans import storage
 from cooccur.plans.saved import scored_from_counts
 from cooccur.sources import schemas
 
@@ -59,6 +60,9 @@ def start_count_stream(
 
     ``kind`` is 'word' (1-gram records) or 'pair' (2-gram records)."""
     spark = records.sparkSession
+    if storage.list_names(spark, store_dir) and not storage.list_names(spark, checkpoint_dir):
+        # Batch ids restart with a new checkpoint, so merged batches could not be told from new ones.
+        raise ValueError(f"the store {store_dir} holds counts of another checkpoint than {checkpoint_dir}")
     stopwords = side_table(prepare.stopword_list(stopword_lines))
     if kind == "word":
         store = CountStore(spark, store_dir, WORD_KEYS, "c")
