@@ -12,14 +12,14 @@ word counts feed the totals and both joins and are checkpointed once per run.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cooccur.operators import counts, prepare, ranking
 from cooccur.operators.sizing import side_table
 from cooccur.plans import storage
-from cooccur.sources import schemas, stages, tables
+from cooccur.sources import files, schemas, stages, tables
 
 DEFAULT_K = 100
 
@@ -172,6 +172,24 @@ def run_collocation_report(
     return job.write_outputs(output_dir)
 
 
+def run_collocation_report_from_files(
+    spark: SparkSession,
+    corpora: dict[str, tuple[str, str, str]],
+    output_dir: str,
+    k: int = DEFAULT_K,
+) -> DataFrame:
+    """Top ``k`` collocations from files as delivered.  ``corpora`` gives for each
+    corpus the paths of its 1-gram SequenceFiles, its 2-gram SequenceFiles and
+    its text stop list.  Outputs are those of ``run_collocation_report``."""
+    unigrams, bigrams, stops = [], [], []
+    for corpus, (unigram_path, bigram_path, stopword_path) in corpora.items():
+        unigrams.append(files.read_sequence_file_lines(spark, unigram_path, corpus))
+        bigrams.append(files.read_sequence_file_lines(spark, bigram_path, corpus))
+        stops.append(files.read_stopword_file(spark, stopword_path, corpus))
+    job = CollocationJob(*[reduce(DataFrame.unionByName, part) for part in (unigrams, bigrams, stops)], k=k)
+    return job.write_outputs(output_dir)
+
+
 def _paths(data_dir: str) -> tuple[str, str, str]:
     base = data_dir.rstrip("/")
     return (f"{base}/unigram_records.parquet", f"{base}/bigram_records.parquet", f"{base}/stopword_lines.parquet")

@@ -56,6 +56,35 @@ DOCUMENTS = T.StructType(
     ]
 )
 
+SAVED_PART_LOG = T.StructType(
+    [
+        T.StructField("log_id", T.LongType()),
+        T.StructField("run_id", T.StringType()),
+        T.StructField("stage", T.StringType()),
+        T.StructField("part_file", T.StringType()),
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("finished_at", T.TimestampType()),
+    ]
+)
+
+VOLUMES = T.StructType(
+    [
+        T.StructField("volume_id", T.LongType()),
+        T.StructField("corpus", T.StringType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("published", T.StringType()),
+    ]
+)
+
+VOLUME_PAGES = T.StructType(
+    [
+        T.StructField("page_id", T.LongType()),
+        T.StructField("volume_id", T.LongType()),
+        T.StructField("page_no", T.IntegerType()),
+        T.StructField("text", T.StringType()),
+    ]
+)
+
 # Typed n-gram rows as the parser produces them.
 NGRAMS = T.StructType(
     [

@@ -9,7 +9,7 @@ layout's explicit schema with strict number parsing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cooccur.functions.parsing import strict_bigint, strict_int
@@ -86,38 +86,35 @@ def read_stage(spark: SparkSession, path: str, layout: str) -> DataFrame:
     return out.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def report_lines(report: DataFrame) -> DataFrame:
-    """(corpus, decade, rank, line) with line = 'decade w1 w2<TAB>llr'.
+def _report_line() -> Column:
+    """'decade w1 w2<TAB>llr'.
 
     The decade is its index (199 for the 1990s); the score is printed as the
     shortest decimal text that parses back to the same double.
     """
-    line = F.concat(
-        F.col("decade").cast("string"),
-        F.lit(" "),
-        F.col("w1"),
-        F.lit(" "),
-        F.col("w2"),
-        F.lit("\t"),
-        F.col("llr").cast("string"),
-    )
-    return report.select("corpus", "decade", "rank", line.alias("line"))
+    pair = F.concat_ws(" ", F.col("decade").cast("string"), "w1", "w2")
+    return F.concat_ws("\t", pair, F.col("llr").cast("string"))
+
+
+def report_lines(report: DataFrame) -> DataFrame:
+    """(corpus, decade, rank, line) of a ranked report."""
+    return report.select("corpus", "decade", "rank", _report_line().alias("line"))
 
 
-def write_report(report: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write the ranked report as text, one folder per corpus.
+def write_report(report: DataFrame, path: str, mode: str = "errorifexists", folders: tuple[str, ...] = ("corpus",)) -> None:
+    """Write the ranked report as text, one folder per value of ``folders``.
 
     All lines of a decade go to one task and so to one file, best rank first.
     The report holds at most k rows per decade, so this shuffle is small.
     """
     (
-        report_lines(report)
-        .repartition("corpus", "decade")
-        .sortWithinPartitions("corpus", "decade", "rank")
-        .select("corpus", F.col("line").alias("value"))
+        report.select(*folders, "decade", "rank", _report_line().alias("value"))
+        .repartition(*folders, "decade")
+        .sortWithinPartitions(*folders, "decade", "rank")
+        .select(*folders, "value")
         .write.mode(mode)
         .option("lineSep", LINE_SEPARATOR)
-        .partitionBy("corpus")
+        .partitionBy(*folders)
         .text(path)
     )
 

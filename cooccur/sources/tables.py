@@ -66,3 +66,18 @@ def pair_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free-text documents: doc_id, text, lang, source, n_chars."""
     return spread(_read(spark, data_dir, "documents", schemas.DOCUMENTS), "doc_id")
+
+
+def saved_part_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start and finish of every attempt at a part file of earlier runs."""
+    return _read(spark, data_dir, "saved_part_log", schemas.SAVED_PART_LOG)
+
+
+def volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volumes of text with the year they state."""
+    return _read(spark, data_dir, "volumes", schemas.VOLUMES)
+
+
+def volume_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scanned pages of the volumes; a page may be scanned again."""
+    return spread(_read(spark, data_dir, "volume_pages", schemas.VOLUME_PAGES), "volume_id", "page_no")
