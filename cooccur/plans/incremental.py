@@ -1,20 +1,11 @@
 """Count tables kept current as new records load.
 
-A ``CountStore`` is a folder of versions ``v0, v1, ...``; a version is complete
-once its state mark (a small JSON file written after the data) exists.  Each
-merge reads the latest complete version, adds the new rows' counts per key,
-and writes the next version, so a merge interrupted mid-write leaves an
-unmarked version that is never read.  The state records what has been merged
-(the last ``loaded_at`` boundary, or the last stream batch id), so merging the
-same batch again is a no-op.
-
-Every merge rewrites the store, whose size is the vocabulary (or distinct
-pairs) per decade; the raw records of a batch are read once.
+Records are merged by load time: a store remembers up to when it has merged, so
+merging the same batch again is a no-op.
 """
 
 from __future__ import annotations
 
-import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,56 +14,9 @@ from pyspark.sql import functions as F
 from cooccur.operators import counts, prepare
 from cooccur.operators.sizing import side_table
 from cooccur.plans import storage
+from cooccur.plans.count_store import CountStore, pair_count_store, word_count_store
 from cooccur.sources import tables
 
-STATE_MARK = "_STATE.json"
-WORD_KEYS = ["corpus", "decade", "word"]
-PAIR_KEYS = ["corpus", "decade", "w1", "w2"]
-
-
-class CountStore:
-    """Versioned Parquet table of counts keyed by ``keys`` with value ``value``."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], value: str, with_totals: bool = False) -> None:
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.keys = keys
-        self.value = value
-        self.with_totals = with_totals
-
-    def latest(self) -> tuple[int, dict]:
-        """(version, state) of the latest complete version, (-1, {}) if none."""
-        best = (-1, {})
-        for name in storage.list_names(self.spark, self.path):
-            if name.startswith("v") and name[1:].isdigit():
-                text = storage.read_small_file(self.spark, f"{self.path}/{name}/{STATE_MARK}")
-                if text is not None and int(name[1:]) > best[0]:
-                    best = (int(name[1:]), json.loads(text))
-        return best
-
-    def read(self) -> DataFrame | None:
-        version, _ = self.latest()
-        if version < 0:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v{version}/data")
-
-    def merge(self, delta: DataFrame, state: dict) -> int:
-        """Add ``delta``'s counts to the latest version and commit ``state``."""
-        version, _ = self.latest()
-        current = self.read()
-        combined = delta.select(*self.keys, self.value)
-        if current is not None:
-            combined = current.select(*self.keys, self.value).unionByName(combined)
-        merged = combined.groupBy(*self.keys).agg(F.sum(self.value).alias(self.value))
-        if self.with_totals:
-            # Word counts carry the total n of their decade; every row of a
-            # decade that received new records gets the new total.
-            merged = counts.attach_totals(merged, counts.decade_totals(merged))
-        target = f"{self.path}/v{version + 1}"
-        merged.write.mode("errorifexists").parquet(f"{target}/data")
-        storage.write_small_file(self.spark, f"{target}/{STATE_MARK}", json.dumps(state))
-        return version + 1
-
 
 def kept_word_rows(records: DataFrame, stopwords: DataFrame) -> DataFrame:
     """(corpus, decade, word, c) summed over the kept 1-grams of records."""
@@ -91,8 +35,6 @@ def word_counts_with_totals(store: CountStore) -> DataFrame | None:
     words = store.read()
     if words is None:
         return None
-    if store.with_totals:
-        return words.select("corpus", "decade", "word", "c", "n")
     return counts.attach_totals(words, counts.decade_totals(words)).select("corpus", "decade", "word", "c", "n")
 
 
@@ -101,7 +43,7 @@ def merge_loaded_batch(store: CountStore, records: DataFrame, stopwords: DataFra
     ``until`` (records without a load time go with the first batch).  A
     boundary at or before the last merged one changes nothing.  Returns
     whether a merge happened."""
-    _, state = store.latest()
+    state = store.state()
     last = state.get("loaded_through")
     if last is not None and until.isoformat() <= last:
         return False
@@ -130,9 +72,8 @@ def load_boundaries(records: DataFrame, batches: int) -> list[datetime]:
 def _run_incremental(spark: SparkSession, data_dir: str, kind: str, batches: int) -> CountStore:
     records = tables.unigram_records(spark, data_dir) if kind == "word" else tables.bigram_records(spark, data_dir)
     stopwords = side_table(prepare.stopword_list(tables.stopword_lines(spark, data_dir)))
-    keys, value = (WORD_KEYS, "c") if kind == "word" else (PAIR_KEYS, "c12")
     folder = storage.new_run_dir(spark, f"incremental_{kind}_counts")
-    store = CountStore(spark, folder, keys, value, with_totals=kind == "word")
+    store = word_count_store(spark, folder) if kind == "word" else pair_count_store(spark, folder)
     boundaries = load_boundaries(records, batches)
     for until in boundaries:
         merge_loaded_batch(store, records, stopwords, until, kind)

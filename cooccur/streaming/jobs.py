@@ -21,14 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cooccur.operators import prepare, ranking
 from cooccur.operators.sizing import side_table
 from cooccur.plans.collocations import DEFAULT_K
-from cooccur.plans.incremental import (
-    PAIR_KEYS,
-    WORD_KEYS,
-    CountStore,
-    kept_pair_rows,
-    kept_word_rows,
-    word_counts_with_totals,
-)
+from cooccur.plans.count_store import CountStore, pair_count_store, word_count_store
+from cooccur.plans.incremental import kept_pair_rows, kept_word_rows, word_counts_with_totals
 from cooccur.plans import storage
 from cooccur.plans.saved import scored_from_counts
 from cooccur.sources import schemas
@@ -45,8 +39,7 @@ def record_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
 
 def _merge_batches(store: CountStore, rows_of):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _, state = store.latest()
-        if state.get("batch_id", -1) >= batch_id:
+        if store.state().get("batch_id", -1) >= batch_id:
             return
         store.merge(rows_of(batch), {"batch_id": batch_id})
 
@@ -64,10 +57,7 @@ def start_count_stream(
         # Batch ids restart with a new checkpoint, so merged batches could not be told from new ones.
         raise ValueError(f"the store {store_dir} holds counts of another checkpoint than {checkpoint_dir}")
     stopwords = side_table(prepare.stopword_list(stopword_lines))
-    if kind == "word":
-        store = CountStore(spark, store_dir, WORD_KEYS, "c")
-    else:
-        store = CountStore(spark, store_dir, PAIR_KEYS, "c12")
+    store = word_count_store(spark, store_dir) if kind == "word" else pair_count_store(spark, store_dir)
 
     def rows_of(batch: DataFrame) -> DataFrame:
         if kind == "word":

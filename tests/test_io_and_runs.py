@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from cooccur.operators import prepare, ranking
 from cooccur.plans.collocations import CollocationJob
-from cooccur.plans.incremental import WORD_KEYS, CountStore, merge_loaded_batch, word_counts_with_totals
-from cooccur.plans.saved import read_target, upsert_part_files, word_count_rows
+from cooccur.plans.count_store import MOST_PARTS, pair_count_store, word_count_store
+from cooccur.plans.incremental import merge_loaded_batch, word_counts_with_totals
+from cooccur.plans.saved import consolidated_store, upsert_part_files, word_count_rows
 from cooccur.plans.staged import STAGES, StagedCollocationRun, StageStopped
 from cooccur.sources import schemas, stages
 from cooccur.streaming import jobs
@@ -81,7 +82,7 @@ def test_incremental_batches_equal_one_pass_and_repeat_is_a_no_op(spark, scratch
     rows.append((99, ngram_line("tea", 1995, 7), "eng", "f", None))
     df = records(spark, rows)
     stops = prepare.stopword_list(stop_lines(spark, ["the"]))
-    store = CountStore(spark, f"{scratch}/store", WORD_KEYS, "c")
+    store = word_count_store(spark, f"{scratch}/store")
     for day in (3, 7, 20):
         assert merge_loaded_batch(store, df, stops, start + timedelta(days=day), "word")
     assert not merge_loaded_batch(store, df, stops, start + timedelta(days=20), "word")
@@ -99,14 +100,33 @@ def test_upserting_a_part_file_twice_changes_nothing(spark, scratch):
         ("part-r-00001", "r", "eng", "cup\t*\t19"),
     ]
     rows = word_count_rows(spark.createDataFrame(lines, schemas.SAVED_COUNT_LINES))
-    target = f"{scratch}/target"
-    upsert_part_files(spark, rows, target, ["part-r-00001"])
-    upsert_part_files(spark, rows, target, ["part-r-00000"])
-    upsert_part_files(spark, rows, target, ["part-r-00000", "part-r-00001"])
-    got = _sorted(read_target(spark, target), ["word", "c", "n", "files"])
+    store = consolidated_store(spark, f"{scratch}/target")
+    upsert_part_files(store, rows, ["part-r-00001"])
+    upsert_part_files(store, rows, ["part-r-00000"])
+    upsert_part_files(store, rows, ["part-r-00000", "part-r-00001"])
+    got = _sorted(store.read(), ["word", "c", "n", "files"])
     assert got == [("cup", 3, 120, 1), ("tea", 12, 120, 2)]
 
 
+def test_a_merge_writes_only_its_own_keys(spark, scratch):
+    store = pair_count_store(spark, f"{scratch}/store")
+    batch = lambda *words: spark.createDataFrame(
+        [("eng", 199, w, "tea", 1) for w in words], "corpus string, decade int, w1 string, w2 string, c12 bigint"
+    )
+    store.merge(batch(*[f"word{n}" for n in range(50)]), {"batch": 0})
+    before = set(os.listdir(f"{scratch}/store/parts"))
+    store.merge(batch("word1"), {"batch": 1})
+    (added,) = set(os.listdir(f"{scratch}/store/parts")) - before
+    assert spark.read.parquet(f"{scratch}/store/parts/{added}").count() == 1
+    # A merge that was cut off leaves a part without a mark.
+    batch("word1").write.parquet(f"{scratch}/store/parts/cut-off")
+    for number in range(2, MOST_PARTS + 2):
+        store.merge(batch("word1"), {"batch": number})
+    assert store.state() == {"batch": MOST_PARTS + 1}
+    assert {r["c12"] for r in store.read().where("w1 = 'word1'").collect()} == {MOST_PARTS + 2}
+    assert store.read().count() == 50
+
+
 def test_stream_counts_every_record_once_across_restarts(spark, scratch):
     landing = f"{scratch}/landing"
     first = record_rows([ngram_line(*u) for u in UNIGRAMS[:7]])

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from conftest import ngram_line, record_rows, records, stop_lines
 from cooccur.plans import analysis, records as record_plans, saved
 from cooccur.plans.collocations import CollocationJob
-from cooccur.plans.incremental import WORD_KEYS, CountStore, kept_word_rows, merge_loaded_batch
+from cooccur.plans.count_store import word_count_store
+from cooccur.plans.incremental import kept_word_rows, merge_loaded_batch
 from cooccur.plans.staged import StagedCollocationRun
 from cooccur.operators import prepare
 from cooccur.sources import stages
@@ -82,7 +83,7 @@ def test_a_run_folder_belongs_to_one_k(spark, scratch):
 
 
 def test_records_without_a_load_time_count_once(spark, scratch):
-    store = CountStore(spark, scratch + "/store", WORD_KEYS, "c")
+    store = word_count_store(spark, scratch + "/store")
     stops = prepare.stopword_list(stop_lines(spark, ["the"]))
     undated = records(spark, record_rows([ngram_line("word", 1990, 5)])).withColumn("loaded_at", F.lit(None).cast("timestamp"))
     store.merge(kept_word_rows(undated, stops), {"loaded_through": None})
