@@ -23,6 +23,8 @@ from cooccur.functions.scoring import (
 )
 
 SCORED_COLUMNS = ["corpus", "decade", "w1", "w2", "c1", "c2", "c12", "n", "llr"]
+# Largest k for which Spark cuts each group before the shuffle (its default threshold).
+GROUP_LIMIT = 1000
 REPORT_COLUMNS = ["corpus", "decade", "rank", "w1", "w2", "c1", "c2", "c12", "n", "llr"]
 
 
@@ -95,8 +97,15 @@ def top_pairs(scored: DataFrame, k: int = 100, partition: tuple[str, ...] = ("co
 
 
 def report(scored: DataFrame, k: int = 100) -> DataFrame:
-    """Top ``k`` pairs per corpus and decade in report columns."""
-    return top_pairs(scored, k).select(*REPORT_COLUMNS)
+    """Top ``k`` pairs per corpus and decade in report columns.
+
+    Spark limits groups early up to ``GROUP_LIMIT`` rows only.  A longer report is
+    cut from the full ordering, which never gathers a decade in one task."""
+    if k > GROUP_LIMIT:
+        top = placed_pairs(scored).where(F.col("pos") <= k).withColumn("rank", F.col("pos").cast("int"))
+    else:
+        top = top_pairs(scored, k)
+    return top.select(*REPORT_COLUMNS)
 
 
 def positive_association(scored: DataFrame) -> DataFrame:
@@ -108,6 +117,12 @@ def positive_association(scored: DataFrame) -> DataFrame:
 
 
 def order_all_pairs(scored: DataFrame, partitions: int | None = None) -> DataFrame:
+    """(corpus, decade, pos, w1, w2, llr) of every scored pair in report order."""
+    pairs = scored.select("corpus", "decade", "w1", "w2", "llr")
+    return placed_pairs(pairs, partitions).select("corpus", "decade", "pos", "w1", "w2", "llr")
+
+
+def placed_pairs(scored: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every scored pair with ``pos``, its 1-based position in its corpus and
     decade, returned in report order (corpus, decade, pos).
 
@@ -127,8 +142,7 @@ def order_all_pairs(scored: DataFrame, partitions: int | None = None) -> DataFra
     # bounds or the order of shuffle blocks would give on recomputation.
     storage.work_root(spark)
     arranged = (
-        scored.select("corpus", "decade", "w1", "w2", "llr")
-        .withColumn("_r", ranking_score(F.col("llr")))
+        scored.withColumn("_r", ranking_score(F.col("llr")))
         .repartitionByRange(partitions, *key)
         .sortWithinPartitions(*key)
         .withColumn("_part", F.spark_partition_id())
@@ -147,4 +161,4 @@ def order_all_pairs(scored: DataFrame, partitions: int | None = None) -> DataFra
     placed = arranged.join(F.broadcast(offsets), ["_part", "corpus", "decade"], "inner")
     pos = (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("bigint")
     # The checkpointed partitions are in order already, and a broadcast join keeps it.
-    return placed.select("corpus", "decade", pos.alias("pos"), "w1", "w2", "llr")
+    return placed.select(*scored.columns, pos.alias("pos"))

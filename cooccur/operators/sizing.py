@@ -1,7 +1,7 @@
 """Broadcast only side tables whose size has been checked.
 
 Stop lists and decade totals are small by nature, but they are user data, so
-their row count is checked at run time before they are shipped to every
+their size is checked at run time before they are shipped to every
 task.  A table within the bound is collected once and broadcast as a local
 relation: the main job then neither rescans its source nor recomputes it.
 Beyond the bound the caller gets ``None`` and plans a shuffle join instead.
@@ -12,16 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bound for side tables shipped to every task.  A million short rows is
-# tens of megabytes, well inside executor memory.
-MAX_BROADCAST_ROWS = 1_000_000
+# Bounds for side tables shipped to every task: rows, and characters of text in them.
+MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_TEXT = 1 << 25
 
 
-def bounded_local_copy(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """A broadcast-hinted local copy of ``df`` if it has at most ``max_rows``
-    rows, else ``None``.  Reads at most ``max_rows + 1`` rows to decide."""
+def bounded_local_copy(
+    df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_text: int = MAX_BROADCAST_TEXT
+) -> DataFrame | None:
+    """A broadcast-hinted local copy of ``df`` if it has at most ``max_rows`` rows
+    and ``max_text`` characters, else ``None``.  Reads at most ``max_rows + 1`` rows to decide."""
     rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
+    if len(rows) > max_rows or sum(len(value) for row in rows for value in row if isinstance(value, str)) > max_text:
         return None
     return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 

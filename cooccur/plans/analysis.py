@@ -14,6 +14,7 @@ from cooccur.functions.scoring import ranking_score
 from cooccur.functions.text import code_points, without_spaces
 from cooccur.operators import counts, prepare, ranking
 from cooccur.operators.sizing import side_table
+from cooccur.plans import storage
 from cooccur.plans.collocations import CollocationJob
 
 
@@ -338,9 +339,16 @@ def collocation_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _stored_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report checkpointed, for queries that read it twice; it is short, and
+    its pairs are then counted and scored once."""
+    storage.work_root(spark)
+    return _report(spark, data_dir).checkpoint(eager=True)
+
+
 def collocation_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank movement of pairs listed in two consecutive decades."""
-    report = _report(spark, data_dir)
+    report = _stored_report(spark, data_dir)
     previous = report.select(
         "corpus", (F.col("decade") + 1).alias("decade"), "w1", "w2", F.col("rank").alias("prev_rank")
     )
@@ -351,7 +359,7 @@ def collocation_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_collocations_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed pairs that were not listed in the previous decade."""
-    report = _report(spark, data_dir)
+    report = _stored_report(spark, data_dir)
     previous = report.select("corpus", (F.col("decade") + 1).alias("decade"), "w1", "w2")
     return report.join(previous, ["corpus", "decade", "w1", "w2"], "left_anti").select(
         "corpus", "decade", "w1", "w2", "rank", "llr"

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cooccur.operators import counts, ranking
+from cooccur.operators.sizing import bounded_local_copy
 from cooccur.plans.collocations import CollocationJob, run_collocation_report
 from cooccur.sources import stages
 from tests.conftest import ngram_line, record_rows, records, stop_lines
@@ -105,3 +106,21 @@ def test_every_decade_gets_its_own_limit(spark):
     }
     top101 = _rows(ranking.report(scored, 101))
     assert [r for r in top101 if r[2] <= 100] == _rows(top)
+
+
+def test_long_reports_follow_the_same_order(spark):
+    rows = [("eng", 200, f"a{i:04d}", "b", 1, 1, 1, 10, float(i // 2)) for i in range(1500)]
+    scored = spark.createDataFrame(
+        rows, "corpus string, decade int, w1 string, w2 string, c1 bigint, c2 bigint, c12 bigint, n bigint, llr double"
+    )
+    longer = ranking.report(scored, ranking.GROUP_LIMIT + 1)
+    assert longer.schema["rank"].dataType == ranking.report(scored, 5).schema["rank"].dataType
+    expected = sorted(rows, key=lambda r: (-r[8], r[2]))[: ranking.GROUP_LIMIT + 1]
+    assert _rows(longer) == [(*r[:2], n, *r[2:]) for n, r in enumerate(expected, 1)]
+
+
+def test_side_tables_are_broadcast_only_within_both_bounds(spark):
+    table = spark.createDataFrame([("x" * 1000,)] * 3, "word string")
+    assert bounded_local_copy(table, max_rows=3, max_text=3000).count() == 3
+    assert bounded_local_copy(table, max_rows=2) is None
+    assert bounded_local_copy(table, max_text=2999) is None
