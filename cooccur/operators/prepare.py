@@ -135,26 +135,23 @@ def clean_unigrams(unigrams: DataFrame, stopwords: DataFrame, min_length: int =
     return kept.select("corpus", "rec_key", F.col("ngram").alias("word"), "year", "occurrences")
 
 
-def split_bigrams(bigrams: DataFrame) -> DataFrame:
+def split_bigrams(bigrams: DataFrame, keep_others: bool = False) -> DataFrame:
     """Ordered words of valid 2-gram rows: (corpus, rec_key, w1, w2, year, occurrences).
 
     Trailing spaces are removed and the n-gram is split at every single
     space; only rows giving exactly two pieces are kept, so a leading or
-    doubled space (an empty piece) drops the row."""
+    doubled space (an empty piece) drops the row.  With ``keep_others`` such
+    rows stay, with null words."""
     pieces = evaluate_once(
         bigrams, ["corpus", "rec_key", "year", "occurrences"], _pieces=_word_pieces(F.col("ngram"))
     )
-    return (
-        pieces.where(F.size("_pieces") == 2)
-        .select(
-            "corpus",
-            "rec_key",
-            F.get("_pieces", 0).alias("w1"),
-            F.get("_pieces", 1).alias("w2"),
-            "year",
-            "occurrences",
-        )
-    )
+    two = F.size("_pieces") == 2
+    first, second = F.get("_pieces", 0), F.get("_pieces", 1)
+    if keep_others:
+        first, second = F.when(two, first), F.when(two, second)
+    else:
+        pieces = pieces.where(two)
+    return pieces.select("corpus", "rec_key", first.alias("w1"), second.alias("w2"), "year", "occurrences")
 
 
 def drop_short_words(pairs: DataFrame, min_length: int = MIN_WORD_LENGTH) -> DataFrame:

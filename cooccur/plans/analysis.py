@@ -74,10 +74,9 @@ def decade_corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per corpus and decade with the rows at every step of the job.
 
     Each valid record is flagged kept or not in the same pass that counts it
-    (stop entries attached with a left join on the broadcast stop list), so
-    the records of each table are aggregated once; the word, pair and score
-    tables add one small per-decade count each.  The per-decade rows are
-    stacked and summed, so no join between large tables is needed."""
+    (stop entries attached with a left join on the broadcast stop list).  The
+    stored word and pair counts give the other steps.  The per-decade rows are
+    stacked and summed."""
     job = _job(spark, data_dir)
     metrics = ["uni_valid", "uni_kept", "n", "words", "bi_valid", "bi_kept", "pairs", "scored"]
 
@@ -101,23 +100,24 @@ def decade_corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         uni_kept=uni_kept.cast("bigint"),
         n=F.when(uni_kept, F.col("occurrences")).otherwise(F.lit(0)),
     )
-    split = prepare.with_decade(prepare.split_bigrams(job.valid_bigrams))
+    split = prepare.with_decade(prepare.split_bigrams(job.valid_bigrams, keep_others=True))
     split = stop_flag(stop_flag(split, F.lower(F.col("w1")), "_stop1"), F.lower(F.col("w2")), "_stop2")
     bi_kept = (
-        (code_points(F.col("w1")) >= prepare.MIN_WORD_LENGTH)
+        F.col("w1").isNotNull()
+        & (code_points(F.col("w1")) >= prepare.MIN_WORD_LENGTH)
         & (code_points(F.col("w2")) >= prepare.MIN_WORD_LENGTH)
         & F.col("_stop1").isNull()
         & F.col("_stop2").isNull()
     )
-    valid_bi = stacked(prepare.with_decade(job.valid_bigrams), bi_valid=one)
-    kept_bi = stacked(split, bi_kept=bi_kept.cast("bigint"))
+    word_counts = job.shared_word_counts
+    pair_counts = job.pair_counts.checkpoint()
+    joined = counts.attach_first_count(pair_counts, job.word_counts_with_totals)
     parts = [
         uni_part,
-        stacked(job.word_counts, words=one),
-        valid_bi,
-        kept_bi,
-        stacked(job.pair_counts, pairs=one),
-        stacked(job.scored, scored=one),
+        stacked(word_counts, words=one),
+        stacked(split, bi_valid=one, bi_kept=bi_kept.cast("bigint")),
+        stacked(pair_counts, pairs=one),
+        stacked(counts.attach_second_count(joined, word_counts), scored=one),
     ]
     union = parts[0]
     for part in parts[1:]:
@@ -220,7 +220,9 @@ def pair_rows_by_first_word(spark: SparkSession, data_dir: str, k: int = 20) ->
     per_word = split.groupBy("corpus", "w1").agg(
         F.count(F.lit(1)).alias("records"), F.sum("occurrences").alias("occurrences")
     )
-    per_corpus = split.groupBy("corpus").agg(F.count(F.lit(1)).alias("_all"))
+    storage.work_root(spark)
+    per_word = per_word.checkpoint()
+    per_corpus = per_word.groupBy("corpus").agg(F.sum("records").alias("_all"))
     top = _top(per_word, ["corpus"], [F.desc("records"), F.asc("w1")], k)
     return top.join(side_table(per_corpus), ["corpus"], "inner").select(
         "corpus", "rank", "w1", "records", F.try_divide("records", "_all").alias("share"), "occurrences"
@@ -432,14 +434,12 @@ def word_association_profile(
     job = _job(spark, data_dir)
     if word is None:
         word = busiest_first_word(job, corpus)
-    scored = job.scored.where(F.col("corpus") == corpus)
-    right = scored.where(F.col("w1") == F.lit(word)).select(
-        "corpus", "decade", F.lit("right").alias("side"), F.col("w2").alias("partner"), "w1", "w2", "c12", "llr"
-    )
-    left = scored.where(F.col("w2") == F.lit(word)).select(
-        "corpus", "decade", F.lit("left").alias("side"), F.col("w1").alias("partner"), "w1", "w2", "c12", "llr"
-    )
-    both = right.unionByName(left)
+    first, second = F.col("w1") == F.lit(word), F.col("w2") == F.lit(word)
+    scored = job.scored.where((F.col("corpus") == corpus) & (first | second))
+    # A pair of the word with itself stands on both sides.
+    right = F.when(first, F.struct(F.lit("right").alias("side"), F.col("w2").alias("partner")))
+    left = F.when(second, F.struct(F.lit("left").alias("side"), F.col("w1").alias("partner")))
+    both = scored.select("corpus", "decade", "w1", "w2", "c12", "llr", F.inline(F.array_compact(F.array(right, left))))
     order = [F.desc(ranking_score(F.col("llr"))), F.asc("w1"), F.asc("w2")]
     top = _top(both, ["corpus", "decade", "side"], order, k)
     return top.select("corpus", "decade", "side", "rank", "partner", "c12", "llr")

@@ -124,6 +124,12 @@ class CollocationJob:
         joined = counts.attach_second_count(self.first_word_joined, self.shared_word_counts)
         return ranking.score_pairs(joined).select(*ranking.SCORED_COLUMNS)
 
+    @cached_property
+    def shared_scores(self) -> DataFrame:
+        """The scored pairs, checkpointed once for jobs that read them several times."""
+        storage.work_root(self.unigram_records.sparkSession)
+        return self.scored.checkpoint(eager=True)
+
     @cached_property
     def report(self) -> DataFrame:
         """Top k pairs per corpus and decade."""

@@ -135,8 +135,8 @@ def review_verdict_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the verdict filter from the reviews and score every pair of the
     collocation report with its probability of being judged good."""
     job = CollocationJob.from_folder(spark, data_dir)
-    model = train_verdict_model(tables.pair_reviews(spark, data_dir), job.scored)
-    return model.score(job.report).select(
+    model = train_verdict_model(tables.pair_reviews(spark, data_dir), job.shared_scores)
+    return model.score(ranking.report(job.shared_scores, job.k)).select(
         "corpus", "decade", "rank", "w1", "w2", "llr", "p_good", "predicted_good"
     )
 
@@ -145,6 +145,6 @@ def filtered_collocation_report(spark: SparkSession, data_dir: str, k: int = DEF
     """Top k pairs per corpus and decade after removing pairs the learned
     filter predicts to be bad."""
     job = CollocationJob.from_folder(spark, data_dir)
-    model = train_verdict_model(tables.pair_reviews(spark, data_dir), job.scored)
-    kept = model.score(job.scored).where(F.col("predicted_good"))
+    model = train_verdict_model(tables.pair_reviews(spark, data_dir), job.shared_scores)
+    kept = model.score(job.shared_scores).where(F.col("predicted_good"))
     return ranking.top_pairs(kept, k).select(*ranking.REPORT_COLUMNS, "p_good")

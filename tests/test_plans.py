@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+from cooccur.plans import analysis
 from cooccur.plans.collocations import CollocationJob
 
 
@@ -23,3 +26,11 @@ def test_scans_read_only_the_needed_columns(spark, data_root):
     plan = _plan(job.word_counts)
     assert "ReadSchema: struct<rec_key:bigint,line:string,corpus:string>" in plan
     assert "source_file" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_profiles_read_the_pairs_once(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    both_sides = _plan(analysis.word_association_profile(spark, folder, word="any"))
+    steps = _plan(analysis.decade_corpus_profile(spark, folder))
+    for plan in (both_sides, steps):
+        assert len(re.findall(r"Location: InMemoryFileIndex[^\n]*bigram_records", plan)) == 1
