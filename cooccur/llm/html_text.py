@@ -25,17 +25,17 @@ UNREAD = {"script", "style", "noscript", "template", "head", "title", "svg", "if
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br",
-}
+}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # An element that starts while one of these is open ends it, unless a container stands between.
-ENDED_BY_NEXT = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
+ENDED_BY_NEXT = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 CONTAINERS = {"table", "ul", "ol", "dl", "div", "section", "article", "main", "aside", "nav", "header", "footer", "form", "body", "blockquote"}
 
 # Weights of the classifier, in log-odds for content.
 ELEMENT_WEIGHT = {
     "article": 4.0, "main": 3.0, "nav": -9.0, "footer": -9.0, "aside": -9.0, "form": -9.0, "menu": -9.0, "button": -9.0,
     "dialog": -9.0, "header": -9.0, "h1": 1.5, "h2": 1.5, "h3": 1.5,
-}
+}
 NAMED_BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notice|"
     r"popup|modal|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|comments?|replies|disqus|related|recommended|"

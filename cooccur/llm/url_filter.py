@@ -25,7 +25,7 @@ DEPTH = 4
 FEATURES = [
     "url_length", "host_length", "path_length", "host_depth", "path_depth", "digit_ratio",
     "hyphens", "parameters", "entropy", "suffix_blocked", "suffix_share",
-]
+]
 
 
 def host_of(url: Column) -> Column:
