@@ -42,8 +42,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark text."""
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    found = find_benchmark_text(docs, benchmark)
-    return found.where(F.size("found.spans") == 0).select(docs.columns)
+    # A column of the documents' own that is called ``found`` steps aside for the search.
+    found = find_benchmark_text(docs.withColumnRenamed("found", "_own_found"), benchmark)
+    clean = found.where(F.size("found.spans") == 0).drop("found")
+    return clean.withColumnRenamed("_own_found", "found").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,26 +54,28 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Of one document per source, the mix takes a part: its first words, joined by
     spaces.  Repeated rows of a document share the decision on one of them."""
     plan = mix(docs, WEIGHTS).select("source", "doc_id", "size", "taken").dropDuplicates(["source", "doc_id"])
-    plan = plan.select(F.col("source").alias("_source"), F.col("doc_id").alias("_doc_id"), "size", "taken")
-    same = F.col("source").eqNullSafe(F.col("_source")) & F.col("doc_id").eqNullSafe(F.col("_doc_id"))
-    whole, rest = F.floor(F.try_divide("taken", "size")), F.col("taken") % F.col("size")
+    plan = plan.where("taken > 0").toDF("_mix_source", "_mix_doc_id", "_mix_size", "_mix_taken")
+    same = F.col("source").eqNullSafe(F.col("_mix_source")) & F.col("doc_id").eqNullSafe(F.col("_mix_doc_id"))
+    size, words_taken = F.col("_mix_size"), F.col("_mix_taken")
+    whole, rest = F.floor(words_taken / size), words_taken % size
     words = F.regexp_extract_all("text", F.lit(r"([^\x20\x09-\x0D]+)"))
     first_words = F.array_join(F.slice(words, 1, rest.cast("int")), " ")
     copies = F.when(whole > 0, F.array_repeat(F.lit(True), whole.cast("int"))).otherwise(F.array().cast("array<boolean>"))
     copies = F.concat(copies, F.when(rest > 0, F.array(F.lit(False))).otherwise(F.array().cast("array<boolean>")))
-    taken = docs.join(plan.where("taken > 0"), same).withColumn("_whole", F.explode(copies))
-    text = F.when(F.col("_whole"), F.col("text")).otherwise(first_words)
+    taken = docs.join(plan, same).withColumn("_mix_whole", F.explode(copies))
+    text = F.when(F.col("_mix_whole"), F.col("text")).otherwise(first_words)
     mixed = taken.withColumn("text", text)
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        mixed = mixed.withColumn("n_chars", F.when(F.col("_whole"), F.col("n_chars")).otherwise(F.length("text")).cast(kind))
+        mixed = mixed.withColumn("n_chars", F.when(F.col("_mix_whole"), F.col("n_chars")).otherwise(F.length("text")).cast(kind))
     return mixed.select(docs.columns)
 
 
 def shard_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their shard and their place in it."""
+    """Documents with their shard and their place in it, which replace columns of
+    the documents' own called ``shard`` and ``slot``."""
     # Copies of a document are told apart by a row number, which is fixed once stored.
-    numbered = store(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    numbered = store(docs.drop("shard", "slot").withColumn("_row", F.monotonically_increasing_id()), "numbered")
     placed = assign_shards(numbered.select("doc_id", "text", "_row"), SHARDS, keep=["_row"])
     return numbered.join(placed.select("_row", "shard", "slot"), "_row").drop("_row")
 

@@ -142,3 +142,20 @@ def test_pipeline_stages_after_the_filter(spark, documents, scratch):
     assert mixed.columns == docs.columns
     sharded = corpus_pipeline.shard_documents(spark, mixed, scratch)
     assert sharded.count() == mixed.count() and sharded.columns == [*docs.columns, "shard", "slot"]
+
+
+def test_pipeline_stages_keep_odd_rows_and_own_columns(spark, scratch):
+    own = ["size", "taken", "found", "link", "fp", "n", "label", "score", "component_id"]
+    # Made-up documents: copies, nulls in every column, an empty and a long text.
+    rows = [(1, "a good word " * 5, "a"), (1, "a good word " * 5, "a"), (2, None, None), (None, "no id here", "a"), (3, "", "b"), (4, "long words " * 60_000, "b")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    docs = store(docs.select("*", *[F.lit(f"own {c}").alias(c) for c in [*own, "shard", "slot"]]), "test")
+    spark.createDataFrame([(1, None)], "doc_id bigint, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([("x", "one two three"), (None, None)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    kept = {"toxicity": 6, "near duplicates": 4, "decontamination": 6}
+    for name, stage in corpus_pipeline.STAGES:
+        found = store(stage(spark, docs, scratch), "test")
+        assert sorted(found.columns) == sorted(docs.columns)
+        assert found.where(" or ".join(f"{c} != 'own {c}'" for c in own)).count() == 0
+        assert found.count() == kept.get(name, found.count())
+        assert store(stage(spark, docs.limit(0), scratch), "test").count() == 0
