@@ -26,6 +26,8 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br",
 }
+# A head ends where any other element starts in it, or text: its end tag may be left out.
+IN_HEAD = {"base", "basefont", "bgsound", "head", "html", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # An element that starts while one of these is open ends it, unless a container stands between.
 ENDED_BY_NEXT = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
@@ -64,6 +66,8 @@ class _Blocks(HTMLParser):
         self.fresh = True
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self._end_head(anywhere=tag == "body")
         if tag not in INLINE:
             self.fresh = True
         if tag in VOID:
@@ -92,6 +96,13 @@ class _Blocks(HTMLParser):
         self.links += tag == "a"
         self.open.append((tag, self.count, weight, in_article or tag in ("article", "main"), unread or tag in UNREAD))
 
+    def _end_head(self, anywhere: bool = False) -> None:
+        """Close a head that is the innermost open element, or one that is open at all."""
+        for depth in range(len(self.open) - 1, 0, -1) if anywhere else [len(self.open) - 1]:
+            if self.open[depth][0] == "head":
+                self._close(depth)
+                break
+
     def _close(self, depth: int) -> None:
         self.links -= sum(entry[0] == "a" for entry in self.open[depth:])
         if any(entry[0] not in INLINE for entry in self.open[depth:]):
@@ -108,6 +119,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if self.open[-1][4]:
             return
         if self.fresh:

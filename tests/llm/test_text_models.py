@@ -120,6 +120,15 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert found[2] == found[3] == found[6] == ""
 
 
+def test_main_text_of_pages_without_the_end_of_the_head():
+    whole = html_text.main_text(PAGE)
+    assert whole and html_text.main_text(PAGE.replace("</head>", "")) == whole
+    assert html_text.main_text(PAGE.replace("</head><body>", "")) == whole
+    sentence = "A paragraph with a good number of words in it, which says something about the matter at hand."
+    assert html_text.main_text(f"<head><title>T</title><meta charset=utf-8>{sentence}") == sentence
+    assert html_text.main_text(f"<head><noscript><p>{sentence}</p></noscript><style>p {{}}</style></head>") == ""
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     from itertools import product
 
