@@ -99,12 +99,16 @@ def _round_blocks(units: DataFrame, seed: int) -> DataFrame:
     return gathered.select("source", F.aggregate(rest, start, step).alias("state"))
 
 
-def mix(docs: DataFrame, weights: list[int], seed: int = 0, max_repeats: int = MAX_REPEATS) -> DataFrame:
+def mix(
+    docs: DataFrame, weights: list[int], seed: int = 0, max_repeats: int = MAX_REPEATS, whole: bool = False
+) -> DataFrame:
     """How many words of each row of ``docs`` (doc_id, text, source) the mix takes.
 
     Returns source, doc_id, size (words), source_size, target and taken.  ``taken``
     is a whole multiple of ``size`` but for one document per source, of which the
-    mix takes a part, so that the source meets its target to the word.  Null
+    mix takes a part, so that the source meets its target to the word.  With
+    ``whole``, a draw on that part takes the document once more or not, so that
+    only whole texts are taken and a source meets its target on average.  Null
     texts have no words; null is a source of its own; repeated rows are rounded
     separately.  Reruns give the same mix."""
     words = F.coalesce(F.regexp_count(F.col("text"), F.lit(WORD)), F.lit(0)).cast("bigint")
@@ -133,6 +137,9 @@ def mix(docs: DataFrame, weights: list[int], seed: int = 0, max_repeats: int = M
         level += 1
         if longest <= BLOCK**level:
             break
+    if whole:
+        drawn = _draw(F.struct("source", "doc_id"), F.col("size"), seed) * F.col("size") < F.col("mass")
+        units = units.withColumn("mass", F.when(drawn, F.col("size")).otherwise(0.0))
     settled.append(units)
     taken = F.col("repeats") * F.col("size") + F.round("mass")
     return (

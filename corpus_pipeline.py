@@ -49,26 +49,15 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document as often as the mix takes it.
+    """Every document as often as the mix takes it, always with its whole text.
 
-    Of one document per source, the mix takes a part: its first words, joined by
-    spaces.  Repeated rows of a document share the decision on one of them."""
-    plan = mix(docs, WEIGHTS).select("source", "doc_id", "size", "taken").dropDuplicates(["source", "doc_id"])
-    plan = plan.where("taken > 0").toDF("_mix_source", "_mix_doc_id", "_mix_size", "_mix_taken")
+    Repeated rows of a document share the decision on one of them."""
+    plan = mix(docs, WEIGHTS, whole=True).where("taken > 0").dropDuplicates(["source", "doc_id"])
+    copies = F.expr("cast(taken / size as int)").alias("_mix_copies")
+    plan = plan.select(F.col("source").alias("_mix_source"), F.col("doc_id").alias("_mix_doc_id"), copies)
     same = F.col("source").eqNullSafe(F.col("_mix_source")) & F.col("doc_id").eqNullSafe(F.col("_mix_doc_id"))
-    size, words_taken = F.col("_mix_size"), F.col("_mix_taken")
-    whole, rest = F.floor(words_taken / size), words_taken % size
-    words = F.regexp_extract_all("text", F.lit(r"([^\x20\x09-\x0D]+)"))
-    first_words = F.array_join(F.slice(words, 1, rest.cast("int")), " ")
-    copies = F.when(whole > 0, F.array_repeat(F.lit(True), whole.cast("int"))).otherwise(F.array().cast("array<boolean>"))
-    copies = F.concat(copies, F.when(rest > 0, F.array(F.lit(False))).otherwise(F.array().cast("array<boolean>")))
-    taken = docs.join(plan, same).withColumn("_mix_whole", F.explode(copies))
-    text = F.when(F.col("_mix_whole"), F.col("text")).otherwise(first_words)
-    mixed = taken.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        mixed = mixed.withColumn("n_chars", F.when(F.col("_mix_whole"), F.col("n_chars")).otherwise(F.length("text")).cast(kind))
-    return mixed.select(docs.columns)
+    taken = docs.join(plan, same).withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies"))))
+    return taken.select(docs.columns)
 
 
 def shard_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -111,6 +111,18 @@ def test_mix_meets_every_target(documents):
     assert mixing.mix(documents.limit(0), [5, 2, 1]).count() == 0
 
 
+def test_mix_of_whole_texts(spark):
+    """Each of many small sources, made up for the test, holds one document or two."""
+    rows = [(n, "word " * (5 + n % 7) + f" \n{n}", f"host {n * 2 // 3}") for n in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = mixing.mix(docs, [5, 2, 1], whole=True).collect()
+    assert len(found) == 300 and all(r["taken"] % r["size"] == 0 and r["taken"] <= 3 * r["size"] for r in found)
+    assert sum(r["taken"] for r in found) == pytest.approx(sum(r["size"] for r in found), rel=0.1)
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert {r["text"] for r in mixed} <= {text for _, text, _ in rows}
+    assert len(mixed) == sum(r["taken"] // r["size"] for r in found)
+
+
 def test_targets_share_out_what_small_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 890), (None, 0)], "source string, source_size bigint")
     found = {r["source"]: r["target"] for r in mixing.source_targets(sizes, [5, 2, 1]).collect()}
