@@ -11,6 +11,8 @@ each source comes out at its target, whatever its size.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,17 +57,17 @@ def _draw(a: Column, b: Column, seed: int) -> Column:
     return F.pmod(F.xxhash64(a, b, F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
 
 
-def _pair(a: Column, b: Column, seed: int) -> tuple[Column, Column]:
+def _pair(a: Column, b: Column, seed: int, names: Sequence[str]) -> tuple[Column, Column]:
     """Move words between two documents until one is settled: (settled, open)."""
     up = F.least(a["size"] - a["mass"], b["mass"])
     down = F.least(a["mass"], b["size"] - b["mass"])
     rises = _draw(a["doc_id"], b["doc_id"], seed) * (up + down) < down
 
     def settle(x: Column, full: bool) -> Column:
-        return _unit(x["doc_id"], x["size"], x["size"] if full else F.lit(0.0))
+        return _unit(x, x["size"] if full else F.lit(0.0), names)
 
     def keep(x: Column, mass: Column) -> Column:
-        return _unit(x["doc_id"], x["size"], mass)
+        return _unit(x, mass, names)
 
     a_ends = F.when(rises, a["size"] - a["mass"] <= b["mass"]).otherwise(a["mass"] <= b["size"] - b["mass"])
     settled = F.when(a_ends, F.when(rises, settle(a, True)).otherwise(settle(a, False))).otherwise(
@@ -77,22 +79,23 @@ def _pair(a: Column, b: Column, seed: int) -> tuple[Column, Column]:
     return settled, still_open
 
 
-def _unit(doc_id: Column, size: Column, mass: Column) -> Column:
-    return F.struct(doc_id.alias("doc_id"), size.alias("size"), mass.alias("mass"))
+def _unit(x: Column, mass: Column, names: Sequence[str]) -> Column:
+    return F.struct(*[x[name].alias(name) for name in names], mass.alias("mass"))
 
 
-def _round_blocks(units: DataFrame, seed: int) -> DataFrame:
+def _round_blocks(units: DataFrame, seed: int, keep: Sequence[str]) -> DataFrame:
     """One level of the tree: per block of a source, its settled units and the open one."""
     block = F.pmod(F.xxhash64("doc_id", "size", F.lit(seed)), F.col("blocks"))
     gathered = units.groupBy("source", block.alias("block")).agg(
-        F.sort_array(F.collect_list(F.struct("size", "doc_id", "mass")), asc=False).alias("units")
+        F.sort_array(F.collect_list(F.struct("size", "doc_id", "mass", *keep)), asc=False).alias("units")
     )
-    first = F.col("units")[0]
-    nothing = F.array().cast("array<struct<doc_id:bigint,size:double,mass:double>>")
-    start = F.struct(_unit(first["doc_id"], first["size"], first["mass"]).alias("open"), nothing.alias("settled"))
+    first, names = F.col("units")[0], ["doc_id", "size", *keep]
+    unit_type = units.select(*names, "mass").schema.simpleString()
+    nothing = F.array().cast(f"array<{unit_type}>")
+    start = F.struct(_unit(first, first["mass"], names).alias("open"), nothing.alias("settled"))
 
     def step(state: Column, unit: Column) -> Column:
-        settled, still_open = _pair(state["open"], unit, seed)
+        settled, still_open = _pair(state["open"], unit, seed, names)
         return F.struct(still_open.alias("open"), F.array_append(state["settled"], settled).alias("settled"))
 
     rest = F.slice(F.col("units"), F.lit(2), F.size("units"))
@@ -100,11 +103,17 @@ def _round_blocks(units: DataFrame, seed: int) -> DataFrame:
 
 
 def mix(
-    docs: DataFrame, weights: list[int], seed: int = 0, max_repeats: int = MAX_REPEATS, whole: bool = False
+    docs: DataFrame,
+    weights: list[int],
+    seed: int = 0,
+    max_repeats: int = MAX_REPEATS,
+    whole: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """How many words of each row of ``docs`` (doc_id, text, source) the mix takes.
 
-    Returns source, doc_id, size (words), source_size, target and taken.  ``taken``
+    Returns source, doc_id, the short columns named in ``keep``, size (words),
+    source_size, target and taken.  ``taken``
     is a whole multiple of ``size`` but for one document per source, of which the
     mix takes a part, so that the source meets its target to the word.  With
     ``whole``, a draw on that part takes the document once more or not, so that
@@ -112,7 +121,7 @@ def mix(
     texts have no words; null is a source of its own; repeated rows are rounded
     separately.  Reruns give the same mix."""
     words = F.coalesce(F.regexp_count(F.col("text"), F.lit(WORD)), F.lit(0)).cast("bigint")
-    rows = store(docs.select("source", F.col("doc_id").cast("bigint").alias("doc_id"), words.alias("size")), "mix-sizes")
+    rows = store(docs.select("source", F.col("doc_id").cast("bigint").alias("doc_id"), *keep, words.alias("size")), "mix-sizes")
     sizes = store(rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n")), "mix-sources")
     targets = source_targets(sizes, weights, max_repeats)
     rate = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
@@ -122,7 +131,7 @@ def mix(
     same = F.col("source").eqNullSafe(F.col("name"))
 
     units = rows.join(plan.select("name", "part"), same).select(
-        "source", "doc_id", F.col("size").cast("double").alias("size"), (F.col("size") * F.col("part")).alias("mass")
+        "source", "doc_id", *keep, F.col("size").cast("double").alias("size"), (F.col("size") * F.col("part")).alias("mass")
     )
     longest = sizes.agg(F.max("n")).first()[0] or 0
     counts = sizes.select(F.col("source").alias("name"), "n")
@@ -131,7 +140,7 @@ def mix(
         # Sources of n rows have n / BLOCK**(level + 1) blocks.
         blocks = F.greatest(F.lit(1), F.ceil(F.col("n") / float(BLOCK ** (level + 1))))
         dealt = units.join(counts, same).withColumn("blocks", blocks)
-        done = store(_round_blocks(dealt, seed + level), "mix-level")
+        done = store(_round_blocks(dealt, seed + level, keep), "mix-level")
         settled.append(done.select("source", F.inline("state.settled")))
         units = done.select("source", "state.open.*")
         level += 1
@@ -148,6 +157,7 @@ def mix(
         .select(
             "source",
             "doc_id",
+            *keep,
             F.col("size").cast("bigint").alias("size"),
             "source_size",
             "target",

@@ -9,7 +9,7 @@ carry-save counters add up the distances of all pairs at once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import combinations, repeat
 
@@ -165,15 +165,19 @@ def close_fingerprints(fingerprints: DataFrame, radius: int) -> DataFrame:
     return sorted_rows.mapInPandas(lambda batches: _bucket_links(batches, radius), "a bigint, b bigint").distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS, keep: Sequence[str] = ()
+) -> DataFrame:
     """``component_id`` of every row of ``docs`` (doc_id, text): the smallest doc_id
     that a chain of near-duplicate texts reaches.
 
-    Returns doc_id, fp and component_id.  Null texts and texts without words have
+    Returns doc_id, fp, component_id and the short columns named in ``keep``.  Null texts and texts without words have
     fingerprint 0 and are linked like any other.  Rows without a doc_id link
     their neighbours but name no component."""
     rows = store(
-        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), fingerprint_column(F.col("text"), shingle_words).alias("fp")),
+        docs.select(
+            F.col("doc_id").cast("bigint").alias("doc_id"), fingerprint_column(F.col("text"), shingle_words).alias("fp"), *keep
+        ),
         "fingerprints",
     )
     distinct = store(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")), "distinct-fp")
@@ -183,7 +187,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     joined = store(joined.select("fp", "n", "first_id", F.coalesce("root", "fp").alias("root")), "fp-roots")
     smallest = joined.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = store(joined.join(smallest, "root").select("fp", "n", "component_id"), "fp-components")
-    return attach(rows, named, ["fp"], "n", rows.count()).select("doc_id", "fp", "component_id")
+    return attach(rows, named, ["fp"], "n", rows.count()).select("doc_id", "fp", "component_id", *keep)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

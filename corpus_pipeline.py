@@ -28,15 +28,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(toxicity_column(F.col("text"), network) < 0.5)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near duplicates.
+def number(docs: DataFrame) -> DataFrame:
+    """Documents with a number of their row, ``_row``, which is fixed once stored.
+
+    It tells apart copies of a document and documents without a doc_id."""
+    return store(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
 
-    Rows that repeat a doc_id are one document, of which one row stays.  Rows
-    without a doc_id stay."""
-    found = near_duplicates(docs)
-    stay = found.where("doc_id = component_id").select("doc_id").distinct()
-    first = docs.where("doc_id is not null").join(stay, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return first.select(docs.columns).unionByName(docs.where("doc_id is null"))
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One row of each group of near duplicates: that with the smallest doc_id,
+    or any if none has one."""
+    numbered = number(docs)
+    rows = numbered.select(F.col("_row").alias("doc_id"), "text", F.col("doc_id").alias("_own_id"))
+    order = F.struct(F.col("_own_id").isNull(), "_own_id", F.col("doc_id").alias("_row"))
+    first = near_duplicates(rows, keep=["_own_id"]).groupBy("component_id").agg(F.min(order).alias("first"))
+    return numbered.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,22 +55,20 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document as often as the mix takes it, always with its whole text.
-
-    Repeated rows of a document share the decision on one of them."""
-    plan = mix(docs, WEIGHTS, whole=True).where("taken > 0").dropDuplicates(["source", "doc_id"])
-    copies = F.expr("cast(taken / size as int)").alias("_mix_copies")
-    plan = plan.select(F.col("source").alias("_mix_source"), F.col("doc_id").alias("_mix_doc_id"), copies)
-    same = F.col("source").eqNullSafe(F.col("_mix_source")) & F.col("doc_id").eqNullSafe(F.col("_mix_doc_id"))
-    taken = docs.join(plan, same).withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies"))))
+    """Every row as often as the mix takes it, always with its whole text."""
+    numbered = number(docs)
+    # Draws depend on what a row holds and not on its number, so that reruns give the same mix.
+    rows = numbered.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text", "source", "_row")
+    plan = mix(rows, WEIGHTS, whole=True, keep=["_row"]).where("taken > 0")
+    plan = plan.select("_row", F.expr("cast(taken / size as int)").alias("_mix_copies"))
+    taken = numbered.join(plan, "_row").withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies"))))
     return taken.select(docs.columns)
 
 
 def shard_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their shard and their place in it, which replace columns of
     the documents' own called ``shard`` and ``slot``."""
-    # Copies of a document are told apart by a row number, which is fixed once stored.
-    numbered = store(docs.drop("shard", "slot").withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    numbered = number(docs.drop("shard", "slot"))
     placed = assign_shards(numbered.select("doc_id", "text", "_row"), SHARDS, keep=["_row"])
     return numbered.join(placed.select("_row", "shard", "slot"), "_row").drop("_row")
 

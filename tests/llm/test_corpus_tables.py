@@ -120,7 +120,7 @@ def test_mix_of_whole_texts(spark):
     assert sum(r["taken"] for r in found) == pytest.approx(sum(r["size"] for r in found), rel=0.1)
     mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
     assert {r["text"] for r in mixed} <= {text for _, text, _ in rows}
-    assert len(mixed) == sum(r["taken"] // r["size"] for r in found)
+    assert sum(len(r["text"].split()) for r in mixed) == pytest.approx(sum(r["size"] for r in found), rel=0.1)
 
 
 def test_targets_share_out_what_small_sources_leave(spark):
@@ -156,6 +156,21 @@ def test_pipeline_stages_after_the_filter(spark, documents, scratch):
     assert sharded.count() == mixed.count() and sharded.columns == [*docs.columns, "shard", "slot"]
 
 
+def test_pipeline_stages_decide_by_row(spark):
+    """Made-up documents of different texts, most without a doc_id and some sharing one."""
+    draw = random.Random(9)
+    texts = [" ".join("".join(draw.choices("abcdefgh", k=4)) for _ in range(draw.randint(20, 60))) for _ in range(90)]
+    ids = [None] * 80 + [7] * 10
+    rows = [(i, t, "ab"[n % 2]) for n, (i, t) in enumerate(zip(ids, texts))]
+    docs = spark.createDataFrame(rows + rows[:5] + rows[-5:], "doc_id bigint, text string, source string")
+    unique = store(corpus_pipeline.drop_near_duplicates(spark, docs, ""), "test")
+    assert sorted(r["text"] for r in unique.collect()) == sorted(texts)
+    mixed = Counter(r["text"] for r in corpus_pipeline.mix_sources(spark, unique, "").collect())
+    words = {s: sum(len(t.split()) * mixed[t] for _, t, source in rows if source == s) for s in "ab"}
+    assert words["a"] == pytest.approx(sum(len(t.split()) for t in texts) * 5 / 7, abs=60)
+    assert words["b"] == pytest.approx(sum(len(t.split()) for t in texts) * 2 / 7, abs=60)
+
+
 def test_pipeline_stages_keep_odd_rows_and_own_columns(spark, scratch):
     own = ["size", "taken", "found", "link", "fp", "n", "label", "score", "component_id"]
     # Made-up documents: copies, nulls in every column, an empty and a long text.
