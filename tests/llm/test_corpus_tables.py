@@ -143,6 +143,26 @@ def test_shards_are_even_and_keep_copies_together(documents):
     assert sharding.assign_shards(documents.limit(0), 4).count() == 0
 
 
+def test_shards_keep_whole_groups_when_every_text_has_copies(spark):
+    """Made-up documents: 150 texts with one copy each, and a third of all rows with one text."""
+    texts = [f"text {n // 2}" for n in range(300)] + ["same"] * 150
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows, found, slots = sharding.assign_shards(docs, 4).collect(), defaultdict(set), defaultdict(list)
+    for r in rows:
+        found[texts[r["doc_id"]]].add(r["shard"])
+        slots[r["shard"]].append(r["slot"])
+    assert sorted(map(len, slots.values())) == [112, 112, 113, 113]
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert len(found["same"]) == 2 and sum(len(s) > 1 for s in found.values()) <= 2
+
+
+def test_groups_change_places_to_let_another_in():
+    plan = sharding.Plan([(3, 0, 2), (2, 0, 4)], [7, 7])
+    assert not plan.split and plan.room == [0, 0]
+    held = [sorted(size for size, ranges in h.items() for _, first, end in ranges for _ in range(first, end)) for h in plan.held]
+    assert held == [[2, 2, 3], [2, 2, 3]]
+
+
 def test_pipeline_stages_after_the_filter(spark, documents, scratch):
     docs = documents.select("doc_id", "text", F.lit("xx").alias("lang"), "source", F.length("text").alias("n_chars"))
     spark.createDataFrame([(1, docs.where("doc_id = 2").first()["text"])], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
