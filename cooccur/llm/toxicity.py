@@ -4,14 +4,16 @@ A word enters the network as the sum of a word vector and the mean vector of its
 character trigrams, so that words outside the vocabulary count too.  Word vectors
 start from how much the word or trigram leans to toxic texts.  Texts of any length are read in
 overlapping windows; a text is as toxic as its worst window.  The network is
-trained in numpy on a bounded sample of labelled documents.
+trained in numpy on a bounded sample of labelled documents.  Of long ones it
+learns from the windows that a first network finds most toxic, and the threshold
+comes from whole texts.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,14 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from cooccur.llm.common import in_fold, read_table
+from cooccur.llm.common import in_fold, read_table, store
 from cooccur.llm.labels import labelled_sample
 
 WINDOW = 64
 STRIDE = 32
 # Labelled documents of each class that the network is trained on, at most.
 ROWS_PER_CLASS = 1500
-# Words of a training document, taken evenly from all of it, at most.
+# Words of a document that the network is fitted to at most: its most toxic windows.
 TRAINING_WORDS = 1600
 # Words of fewer sample documents enter by their letters alone.
 LEAST_DOCUMENTS = 3
@@ -271,26 +273,35 @@ def _is_copy(words: list[str], seen: list[set[int]]) -> bool:
     return known >= 2
 
 
-def _tokenise(texts: list[str], labels: list[int]) -> tuple[list[list[str]], np.ndarray]:
-    """Words and labels of the texts that have words and aren't near copies, which would
+def _tokenise(texts: list[str], labels: list[int]) -> tuple[list[list[str]], np.ndarray, np.ndarray]:
+    """Words, labels and positions of the texts that have words and aren't near copies, which would
     pass a chance of one text off as a habit of many."""
-    tokens, known = [], []
+    tokens, known, places = [], [], []
     seen: list[set[int]] = [set(), set(), set()]
-    for text, label in zip(texts, labels):
+    for place, (text, label) in enumerate(zip(texts, labels)):
         words = words_of(text)
         if words and not _is_copy(words, seen):
             tokens.append(words)
             known.append(label)
-    return tokens, np.array(known, dtype=np.int64)
+            places.append(place)
+    return tokens, np.array(known, dtype=np.int64), np.array(places, dtype=np.int64)
 
 
-def train(texts: list[str], labels: list[int], steps: int = STEPS, seed: int = 1) -> Network | None:
+def train(
+    texts: list[str],
+    labels: list[int],
+    steps: int = STEPS,
+    seed: int = 1,
+    whole_scores: Callable[[Network, np.ndarray], np.ndarray] | None = None,
+) -> Network | None:
     """A network fitted to labelled texts, or None unless both classes have words.
 
     A toxic text need not be toxic throughout: of its windows, those count as toxic
     that hold leaning words, later those that the network finds so, and always the
-    worst.  One text in four is kept back to set the threshold."""
-    tokens, label = _tokenise(texts, labels)
+    worst.  One text in four is kept back to set the threshold.  If ``texts`` are
+    parts of longer ones, ``whole_scores`` gives the scores of the whole texts at
+    some positions."""
+    tokens, label, places = _tokenise(texts, labels)
     if len(np.unique(label)) < 2:
         return None
     kept_back = np.zeros(len(label), dtype=bool)
@@ -331,14 +342,18 @@ def train(texts: list[str], labels: list[int], steps: int = STEPS, seed: int = 1
             # The tables hold one row per word or trigram and learn slowly, lest they learn the sample by heart.
             rate = (0.0001 if name in ("words", "trigrams") else 0.01) * (1 - 0.9 * step / steps)
             network.w[name] -= rate * mean[name] / (1 - 0.9 ** (step + 1)) / scale
-    _set_threshold(network, [t for t, k in zip(tokens, kept_back) if k], label[kept_back])
+    if whole_scores is None:
+        scores = score_words(network, [t for t, k in zip(tokens, kept_back) if k])
+    else:
+        scores = whole_scores(network, places[kept_back])
+    _set_threshold(network, scores, label[kept_back])
     return network
 
 
-def _set_threshold(network: Network, texts: list[list[str]], labels: np.ndarray) -> None:
-    """Shift the logits so that 0 parts the texts best; a clean text that is called
+def _set_threshold(network: Network, scores: np.ndarray, labels: np.ndarray) -> None:
+    """Shift the logits so that 0 parts the scored texts best; a clean text that is called
     toxic weighs as its class does in most corpora, three times a missed one."""
-    scores = np.clip(score_words(network, texts), 1e-6, 1 - 1e-6)
+    scores = np.clip(scores, 1e-6, 1 - 1e-6)
     logits = np.log(scores / (1 - scores))
     if len(np.unique(labels)) < 2:
         return
@@ -363,25 +378,59 @@ def toxicity_column(text: Column, network: Network | None) -> Column:
     return score(text)
 
 
-def excerpt(text: str | None) -> str:
-    """At most TRAINING_WORDS words of a text, in stretches spread over all of it."""
-    words = words_of(text)
+def _most_toxic(network: Network, words: list[str], n: int) -> list[int]:
+    """Starts of the ``n`` most toxic windows of a text that don't overlap, in order."""
+    starts, logits = [], []
+    for first in range(0, len(words), WORDS_AT_ONCE):
+        distinct, numbered = _number([words[first : first + WORDS_AT_ONCE + WINDOW - STRIDE]])
+        _, ids, here = _windows(numbered)
+        starts += [first + start for start in windows_of(len(numbered[0]))]
+        logits.append(_logits(network, Words(distinct, network.vocabulary), ids, here))
+    chosen: set[int] = set()
+    for k in np.argsort(-np.concatenate(logits), kind="stable"):
+        if not {starts[k] - STRIDE, starts[k], starts[k] + STRIDE} & chosen:
+            chosen.add(starts[k])
+            if len(chosen) == n:
+                break
+    return sorted(chosen)
+
+
+def excerpt(text: str | None, network: Network | None = None) -> str:
+    """At most TRAINING_WORDS words of a text: the windows that ``network`` finds
+    most toxic of all, or stretches spread over the text."""
+    words, n = words_of(text), TRAINING_WORDS // WINDOW
     if len(words) > TRAINING_WORDS:
-        starts = np.linspace(0, len(words) - WINDOW, TRAINING_WORDS // WINDOW).astype(int)
+        starts = _most_toxic(network, words, n) if network else np.linspace(0, len(words) - WINDOW, n).astype(int)
         words = [w for start in starts for w in words[start : start + WINDOW]]
     return " ".join(words)
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column) -> Network | None:
-    """A network trained on a sample of the ``usable`` rows of ``labels`` (doc_id, toxic)."""
+    """A network trained on a sample of the ``usable`` rows of ``labels`` (doc_id, toxic).
+
+    Whole texts are read in tasks only, as a sample of long ones may not fit the driver."""
+    sample = store(labelled_sample(docs, labels, "toxic", usable, ROWS_PER_CLASS), "toxicity-sample")
+    sample = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism, "doc_id")
+
+    def excerpts(network: Network | None) -> pd.DataFrame:
+        @F.pandas_udf(StringType())
+        def cut(texts: pd.Series) -> pd.Series:
+            return texts.map(lambda text: excerpt(text, network))
+
+        return sample.select("doc_id", "label", cut("text").alias("text")).toPandas().sort_values("doc_id")
+
+    found = excerpts(None)
+    network = train(list(found["text"]), list(found["label"]))
+    if network is None or (found["text"].str.count(" ") + 1 < TRAINING_WORDS).all():
+        return network
+    found = excerpts(network)
 
-    @F.pandas_udf(StringType())
-    def excerpts(texts: pd.Series) -> pd.Series:
-        return texts.map(excerpt)
+    def whole_scores(network: Network, places: np.ndarray) -> np.ndarray:
+        ids = found["doc_id"].iloc[places].tolist()
+        scored = sample.where(F.col("doc_id").isin(ids)).select("doc_id", toxicity_column(F.col("text"), network).alias("score"))
+        return scored.toPandas().set_index("doc_id")["score"].loc[ids].to_numpy()
 
-    sample = labelled_sample(docs, labels, "toxic", usable, ROWS_PER_CLASS)
-    sample = sample.select("doc_id", "label", excerpts("text").alias("text")).toPandas().sort_values("doc_id")
-    return train(list(sample["text"]), list(sample["label"]))
+    return train(list(found["text"]), list(found["label"]), whole_scores=whole_scores)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

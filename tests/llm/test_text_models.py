@@ -37,6 +37,25 @@ def test_toxicity_finds_insults_in_texts_it_has_not_seen():
     assert right >= 54
 
 
+def test_toxicity_of_long_texts_with_one_toxic_passage(spark):
+    draw = random.Random(6)
+    insults = ["idiot", "moron", "scum"]  # the words the made-up toxic texts hold
+    rows = []
+    for n in range(200):
+        words = invented_text(draw, ["ba", "do", "ki", "lu", "ne", "ra"], 5000 if n % 4 < 2 else 100).split()
+        if n % 2:
+            start = draw.randrange(len(words) - 20)
+            words[start : start + 20 : 4] = draw.choices(insults, k=5)
+        rows.append((n, " ".join(words), n % 2))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    network = toxicity.learn_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), F.col("doc_id") < 140)
+    long = [r for r in rows if r[0] >= 140 and r[0] % 4 < 2]
+    scores = toxicity.score_words(network, [toxicity.words_of(text) for _, text, _ in long])
+    assert sum((s >= 0.5) == bool(toxic) for s, (_, _, toxic) in zip(scores, long)) >= 0.9 * len(long)
+    for _, text, toxic in long:
+        assert sum(toxicity.excerpt(text, network).count(w) for w in insults) == 5 * toxic
+
+
 def test_toxicity_gradients_match_differences():
     import numpy as np
 
