@@ -91,18 +91,19 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     totals = sample.agg(F.count("*").alias("n"), F.sum("label").alias("blocked")).first()
     rest = F.lit("block" if totals["n"] and totals["blocked"] == totals["n"] else "allow")
     if totals["n"] and 0 < totals["blocked"] < totals["n"]:
-        # At most one row per URL of the sample, in practice one per top-level domain.
-        base = totals["blocked"] / totals["n"]
-        suffixes = store(
-            sample.groupBy("suffix").agg(
-                ((F.sum("label") + 10 * base) / (F.count("*") + 10)).alias("suffix_blocked"),
-                (F.count("*") / totals["n"]).alias("suffix_share"),
-            ),
-            "url-suffixes",
+        # Counted over all labelled URLs, so that rare suffixes are known too; in practice one row per top-level domain.
+        suffix = F.substring_index("host", ".", -1).alias("suffix")
+        counted = store(labelled.groupBy(suffix).agg(F.count("*").alias("n"), F.sum(blocked).alias("blocked")), "url-suffixes")
+        everything = counted.agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked")).first()
+        base = everything["blocked"] / everything["n"]
+        suffixes = counted.select(
+            "suffix",
+            ((F.col("blocked") + 10 * base) / (F.col("n") + 10)).alias("suffix_blocked"),
+            (F.col("n") / everything["n"]).alias("suffix_share"),
         )
 
         def vectors(rows: DataFrame) -> DataFrame:
-            known = rows.join(F.broadcast(suffixes), "suffix", "left").fillna({"suffix_blocked": base, "suffix_share": 0.0})
+            known = rows.join(suffixes, "suffix", "left").fillna({"suffix_blocked": base, "suffix_share": 0.0})
             return VectorAssembler(inputCols=FEATURES, outputCol="_features").transform(known)
 
         model = GBTClassifier(featuresCol="_features", maxIter=TREES, maxDepth=DEPTH, seed=1).fit(

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cooccur.llm import html_text, language, quality, toxicity, url_filter
+from cooccur.llm.common import store
 
 ODD_TEXTS = [(None, None), (1, ""), (2, "   \n\t"), (3, "12 34 !!"), (3, "12 34 !!"), (4, "word " * 20_000), (5, "é́" * 5000)]
 
@@ -177,3 +178,13 @@ def test_url_rules_and_trees(spark):
     assert found["http://new.com/p?id=7&q=1&r=2"]["verdict"] == "block"
     assert {r["suffix"] for r in found.values()} == {"mine"}
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_url_suffixes_are_counted_over_all_labelled_urls(spark, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(url_filter, "TRAINING_ROWS", 40)
+    monkeypatch.setattr(url_filter, "store", lambda df, name: stored.setdefault(name, store(df, name)))
+    urls = [f"http://a.{'good.org' if n % 2 else 'bad.com'}/{n}" for n in range(200)] + ["http://rare.xyz/1"]
+    rules = [("good.org", "/", "allow"), ("bad.com", "/", "block"), ("rare.xyz", "/", "block")]
+    url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules)
+    assert {r["suffix"]: r["n"] for r in stored["url-suffixes"].collect()} == {"org": 100, "com": 100, "xyz": 1}
