@@ -72,5 +72,23 @@ def number_rows(rows: DataFrame, group: str, order: list[str], name: str, total:
     return numbered.withColumn(name, F.col("_before") + F.col("_inside") - 1).drop("_piece", "_before", "_inside")
 
 
+def store_numbered(rows: DataFrame, group: list[str], order: list[str], name: str, label: str) -> DataFrame:
+    """``rows`` stored with ``name``: 0-based gapless numbers inside each group.
+
+    No group is gathered.  Each partition is sorted by group and ``order``, and its
+    share of a group goes on where that of the partitions before it ended; so rows
+    that are range-partitioned by group and ``order`` are numbered in that order."""
+    arranged = rows.sortWithinPartitions(*group, *order).withColumn("_row", F.monotonically_increasing_id())
+    # The upper bits of these ids number the partition that wrote the row.
+    arranged = store(arranged, label).withColumn("_part", F.shiftright("_row", 33))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shares = arranged.groupBy(*group, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    shares = shares.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    shares = shares.select("_part", "_first", "_before", *[F.col(c).alias(f"_of_{c}") for c in group])
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in group]
+    joined = arranged.join(shares.withColumnRenamed("_part", "_share"), [F.col("_part") == F.col("_share"), *same])
+    return joined.withColumn(name, F.col("_row") - F.col("_first") + F.col("_before")).select(*rows.columns, name)
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
