@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,11 +28,20 @@ from cooccur.llm.common import read_table, store_numbered
 SEQUENCE_TOKENS = 2048
 # Id that ends every document.
 END_OF_DOCUMENT = 0
-# Characters encoded at a time; bounds a worker's memory on long texts.
-CHARACTERS_AT_ONCE = 1 << 16
+# Characters encoded at a time, and words whose ids are kept; both bound a worker's memory.
+CHARACTERS_AT_ONCE = 1 << 20
+WORDS_KEPT = 500_000
 
-# A token never spans such a space and the letter before it, so texts may be encoded in parts that meet here.
-_SAFE_CUT = re.compile(r"(?<=\w) (?=\w)")
+# No token holds a space before a word together with what comes before it, so a text may be encoded
+# in parts that start there.  Such parts: one or more characters up to the next space before a word.
+_WORD = re.compile(r"(?s).[^ ]*(?: (?!\S)[^ ]*)*")
+_NEXT_WORD = re.compile(r" (?=\S)")
+# How byte-level tokenizers part a text before they look for tokens in the parts.
+_PART = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
+
+# The characters by which such tokenizers show bytes: printable ones as they are, the others from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_SHOWN = dict(zip(sorted(set(range(256)) - _PRINTABLE), range(256, 512)))
 
 
 class LengthSums:
@@ -149,24 +160,59 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     return placed.drop("_rank", *plan.columns)
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    # A document that quotes the name of a special token doesn't get the token.
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+class _Parts(dict):
+    """Ids of the parts of words, found when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.model = tokenizer.model
+
+    def __missing__(self, part: str) -> bytes:
+        found = self.model.tokenize(part.encode().decode("latin-1").translate(_SHOWN))
+        self[part] = ids = array("I", [token.id for token in found]).tobytes()
+        return ids
+
+
+class _Words(dict):
+    """Ids of whole words."""
+
+    def __init__(self, parts: _Parts):
+        self.parts = parts
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = ids = b"".join([self.parts[part] for part in _PART.findall(word)])
+        return ids
 
 
-def token_ids(tokenizer: Tokenizer, text: str | None) -> np.ndarray:
-    """Ids of a text without special tokens, then the id that ends a document."""
-    parts, start, text = [], 0, text or ""
-    while start < len(text):
-        cut = _SAFE_CUT.search(text, start + CHARACTERS_AT_ONCE)
-        end = cut.start() if cut else len(text)
-        parts.append(np.array(tokenizer.encode(text[start:end], add_special_tokens=False).ids, dtype="<u4"))
-        start = end
-    return np.concatenate([*parts, np.array([END_OF_DOCUMENT], dtype="<u4")])
+class Encoder:
+    """A byte-level tokenizer that remembers the ids of words and of their parts, as most were seen before."""
+
+    def __init__(self, definition: str):
+        self.parts = _Parts(Tokenizer.from_str(definition))
+        self.words = _Words(self.parts)
+
+    def _encode(self, text: str) -> bytes:
+        for known in (self.words, self.parts):
+            if len(known) > WORDS_KEPT:
+                known.clear()
+        return b"".join(map(self.words.__getitem__, _WORD.findall(text)))
+
+    def document(self, text: str | None) -> np.ndarray:
+        """Ids of a text without special tokens, then the id that ends a document.
+
+        A text that quotes the name of a special token doesn't get the token."""
+        parts, start, text = [], 0, text or ""
+        while start < len(text):
+            cut = _NEXT_WORD.search(text, start + CHARACTERS_AT_ONCE)
+            end = cut.start() if cut else len(text)
+            parts.append(self._encode(text[start:end]))
+            start = end
+        return np.append(np.frombuffer(b"".join(parts), dtype=np.uint32), np.uint32(END_OF_DOCUMENT)).astype("<u4", copy=False)
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    """One per worker, whatever its number of tasks."""
+    return Encoder(definition)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
@@ -184,7 +230,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFra
         for texts in batches:
             rows = []
             for text in texts:
-                ids = token_ids(_tokenizer(definition), text)
+                ids = _encoder(definition).document(text)
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 starts = [max(0, end - capacity) for end in ends]
                 rows.append([{"piece": n, "start": a, "ids": ids[a:b].tobytes()} for n, (a, b) in enumerate(zip(starts, ends))])

@@ -81,8 +81,15 @@ def test_packed_documents_read_back_whole(spark, tokenizer_path, monkeypatch):
         packing.pack(sized, 63)
 
 
-def test_long_texts_are_encoded_in_parts(tokenizer_path, monkeypatch):
-    tokenizer = packing._tokenizer(open(tokenizer_path, encoding="utf-8").read())
-    text = "Some words,  and 3 more\n\n of them 's. " * 50
-    monkeypatch.setattr(packing, "CHARACTERS_AT_ONCE", 7)
-    assert packing.token_ids(tokenizer, text).tolist() == [*tokenizer.encode(text).ids, 0]
+@pytest.mark.parametrize("at_once, kept", [(1, 500), (7, 0), (1 << 20, 500)])
+def test_words_encoded_apart_give_the_ids_of_the_whole_text(tokenizer_path, monkeypatch, at_once, kept):
+    monkeypatch.setattr(packing, "CHARACTERS_AT_ONCE", at_once)
+    monkeypatch.setattr(packing, "WORDS_KEPT", kept)
+    encoder = packing.Encoder(open(tokenizer_path, encoding="utf-8").read())
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    draw = random.Random(1)
+    pieces = [" ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x1c", "\x85", "don't", "'s", "word", "Été", "42", "…", "?!", "🙂", "e\u0301", "_", "\u200b"]
+    for _ in range(400):
+        text = "".join(draw.choices(pieces, k=draw.randint(0, 12)))
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.document(text).tolist() == [*expected, 0], repr(text)
