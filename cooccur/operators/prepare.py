@@ -81,21 +81,44 @@ def parse_records(
     return checked.select("corpus", "rec_key", "ngram", "year", "occurrences", *extra)
 
 
+def _fault(gram: int) -> Column:
+    """The first reason why a typed record is rejected, or null."""
+    reason = (
+        F.when(F.col("_nf") != 5, F.lit("field_count"))
+        .when(F.col("year").isNull(), F.lit("bad_year"))
+        .when(F.col("occurrences").isNull(), F.lit("bad_count"))
+    )
+    return reason.when(F.col("_nw") != 2, F.lit("token_count")) if gram == BIGRAM else reason
+
+
+def parted_records(records: DataFrame, gram: int, keep_loaded_at: bool = False) -> DataFrame:
+    """The rows of ``parse_records`` and ``rejected_records`` in one table, from one parse.
+
+    ``output`` is ``valid`` or ``quarantine``; the columns of the other are null.  A
+    2-gram with valid numbers but not exactly two words has a row in each."""
+    extra = ["loaded_at"] if keep_loaded_at else []
+    typed = _typed(records, ["corpus", "rec_key", "line", *extra], gram)
+    outputs = F.array_compact(F.array(F.when(_is_valid(), "valid"), F.when(_fault(gram).isNotNull(), "quarantine")))
+    rows = typed.select("*", _fault(gram).alias("reason"), F.explode(outputs).alias("output"))
+    only = lambda output, *names: [F.when(F.col("output") == output, F.col(name)).alias(name) for name in names]
+    return rows.select(
+        "output",
+        F.lit(gram).alias("gram"),
+        "corpus",
+        "rec_key",
+        *only("valid", "ngram", "year", "occurrences", *extra),
+        *only("quarantine", "line", "reason"),
+    )
+
+
 def rejected_records(records: DataFrame, gram: int) -> DataFrame:
     """Quarantine: (corpus, gram, rec_key, line, reason) for every record that
     fails parsing, or for a 2-gram that does not hold exactly two words.  The
     raw line is kept unchanged.  Rows dropped later as short or stop words are
     not rejections."""
     typed = _typed(records, ["corpus", "rec_key", "line"], gram)
-    reason = (
-        F.when(F.col("_nf") != 5, F.lit("field_count"))
-        .when(F.col("year").isNull(), F.lit("bad_year"))
-        .when(F.col("occurrences").isNull(), F.lit("bad_count"))
-    )
-    if gram == BIGRAM:
-        reason = reason.when(F.col("_nw") != 2, F.lit("token_count"))
     return (
-        typed.withColumn("reason", reason)
+        typed.withColumn("reason", _fault(gram))
         .where(F.col("reason").isNotNull())
         .select("corpus", F.lit(gram).alias("gram"), "rec_key", "line", "reason")
     )

@@ -96,16 +96,19 @@ def top_pairs(scored: DataFrame, k: int = 100, partition: tuple[str, ...] = ("co
     return ranked.where(F.col("rank") <= k)
 
 
-def report(scored: DataFrame, k: int = 100) -> DataFrame:
-    """Top ``k`` pairs per corpus and decade in report columns.
+def best_pairs(scored: DataFrame, k: int) -> DataFrame:
+    """Top ``k`` pairs per corpus and decade with their ``rank``, for any ``k``.
 
-    Spark limits groups early up to ``GROUP_LIMIT`` rows only.  A longer report is
+    Spark limits groups early up to ``GROUP_LIMIT`` rows only.  A longer list is
     cut from the full ordering, which never gathers a decade in one task."""
     if k > GROUP_LIMIT:
-        top = placed_pairs(scored).where(F.col("pos") <= k).withColumn("rank", F.col("pos").cast("int"))
-    else:
-        top = top_pairs(scored, k)
-    return top.select(*REPORT_COLUMNS)
+        return placed_pairs(scored).where(F.col("pos") <= k).select(*scored.columns, F.col("pos").cast("int").alias("rank"))
+    return top_pairs(scored, k)
+
+
+def report(scored: DataFrame, k: int = 100) -> DataFrame:
+    """Top ``k`` pairs per corpus and decade in report columns."""
+    return best_pairs(scored, k).select(*REPORT_COLUMNS)
 
 
 def positive_association(scored: DataFrame) -> DataFrame:

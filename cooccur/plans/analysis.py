@@ -50,7 +50,7 @@ def clean_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted pairs the joins drop because a word has no word count."""
     job = _job(spark, data_dir)
-    return counts.orphan_pairs(job.pair_counts, job.word_counts)
+    return counts.orphan_pairs(job.pair_counts, job.shared_word_counts)
 
 
 def inconsistent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,8 +163,8 @@ def stopword_token_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_frequency_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly count of every kept word and its share of the year's kept tokens."""
     kept = _job(spark, data_dir).kept_unigrams
-    per_word = kept.groupBy("corpus", "year", "word").agg(F.sum("occurrences").alias("c"))
-    per_year = kept.groupBy("corpus", "year").agg(F.sum("occurrences").alias("_year_total"))
+    per_word = storage.checkpointed(kept.groupBy("corpus", "year", "word").agg(F.sum("occurrences").alias("c")))
+    per_year = per_word.groupBy("corpus", "year").agg(F.sum("c").alias("_year_total"))
     return per_word.join(side_table(per_year), ["corpus", "year"], "inner").select(
         "corpus", "year", "word", "c", F.try_divide("c", "_year_total").alias("share")
     )

@@ -81,8 +81,7 @@ class CollocationJob:
         1-grams are scanned and summed a single time.  Both sides of the pair
         joins are then shuffled, which lets Spark split the partition of a
         word that starts a large share of all pairs."""
-        storage.work_root(self.unigram_records.sparkSession)
-        return self.word_counts.checkpoint(eager=True)
+        return storage.checkpointed(self.word_counts)
 
     @cached_property
     def totals(self) -> DataFrame:
@@ -127,8 +126,7 @@ class CollocationJob:
     @cached_property
     def shared_scores(self) -> DataFrame:
         """The scored pairs, checkpointed once for jobs that read them several times."""
-        storage.work_root(self.unigram_records.sparkSession)
-        return self.scored.checkpoint(eager=True)
+        return storage.checkpointed(self.scored)
 
     @cached_property
     def report(self) -> DataFrame:

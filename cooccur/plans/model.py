@@ -141,10 +141,15 @@ def review_verdict_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def filtered_report(model: VerdictModel, scored: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Top ``k`` of the scored pairs per corpus and decade that the model calls good."""
+    kept = model.score(scored).where(F.col("predicted_good"))
+    return ranking.best_pairs(kept, k).select(*ranking.REPORT_COLUMNS, "p_good")
+
+
 def filtered_collocation_report(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Top k pairs per corpus and decade after removing pairs the learned
     filter predicts to be bad."""
     job = CollocationJob.from_folder(spark, data_dir)
     model = train_verdict_model(tables.pair_reviews(spark, data_dir), job.shared_scores)
-    kept = model.score(job.shared_scores).where(F.col("predicted_good"))
-    return ranking.top_pairs(kept, k).select(*ranking.REPORT_COLUMNS, "p_good")
+    return filtered_report(model, job.shared_scores, k)

@@ -22,7 +22,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cooccur.operators import counts, ranking
+from cooccur.operators import counts, prepare, ranking
+from cooccur.operators.sizing import side_table
 from cooccur.plans import storage
 from cooccur.plans.collocations import DEFAULT_K, CollocationJob
 from cooccur.sources import stages
@@ -50,15 +51,25 @@ class StagedCollocationRun:
         self._claim_folder()
 
     def _claim_folder(self) -> None:
-        """Note k and the input files with the run; refuse a folder made with others."""
-        inputs = sorted({*self.job.unigram_records.inputFiles(), *self.job.bigram_records.inputFiles()})
-        settings = json.dumps({"k": self.k, "inputs": hashlib.sha256("\n".join(inputs).encode()).hexdigest()})
+        """Note k, the stop list and the input files with the run; refuse a folder made with others."""
+        inputs = {*self.job.unigram_records.inputFiles(), *self.job.bigram_records.inputFiles()}
+        stamps = storage.file_stamps(self.spark, list(inputs))
+        # A sum of hashes, whatever the order of the entries.
+        entry = F.xxhash64("corpus", "word").cast("decimal(38,0)")
+        stops = prepare.stopword_list(self.job.stopword_lines).agg(F.count(F.lit(1)), F.sum(entry)).first()
+        settings = json.dumps(
+            {
+                "k": self.k,
+                "inputs": hashlib.sha256("\n".join(stamps).encode()).hexdigest(),
+                "stop_entries": [str(value) for value in stops],
+            }
+        )
         mark = f"{self.run_dir}/settings.json"
         known = storage.read_small_file(self.spark, mark)
         if known is None:
             storage.write_small_file(self.spark, mark, settings)
         elif known != settings:
-            raise ValueError(f"{self.run_dir} was made with another k or other inputs")
+            raise ValueError(f"{self.run_dir} was made with another k, stop list or input")
 
     # ---- attempts and marks ------------------------------------------------
     def complete_attempt(self, stage: str) -> str | None:
@@ -146,13 +157,13 @@ class StagedCollocationRun:
         """Top k per corpus and decade, ranked from the stored score text."""
 
         def write(p: str) -> None:
-            winners = ranking.top_pairs(self.score_lines(), self.k).select(
+            winners = ranking.best_pairs(self.score_lines(), self.k).select(
                 "corpus", "decade", "rank", "w1", "w2", "llr"
             )
-            # At most k rows per corpus and decade: broadcast them to pick the
-            # counts out of the scores table without shuffling it.
+            # Short reports are broadcast to pick their counts out of the scores
+            # table without shuffling it.
             with_counts = self.scores().select("corpus", "decade", "w1", "w2", "c1", "c2", "c12", "n").join(
-                F.broadcast(winners), ["corpus", "decade", "w1", "w2"], "inner"
+                side_table(winners), ["corpus", "decade", "w1", "w2"], "inner"
             )
             with_counts.select(*ranking.REPORT_COLUMNS).write.parquet(f"{p}/typed")
             stages.write_report(self.spark.read.parquet(f"{p}/typed"), f"{p}/text")

@@ -16,7 +16,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -43,6 +43,15 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/cooccur/{name}-{uuid.uuid4().hex}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder.
+
+    Besides saving work where a table is read several times, it leaves a later join
+    free to shuffle the table and so to split the partitions of hot keys."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -90,6 +99,17 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(hpath))
 
 
+def file_stamps(spark: SparkSession, files: list[str]) -> list[str]:
+    """URI, size and time of the last change of each file, as ``inputFiles`` names them."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    stamps = []
+    for file in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        stamps.append(f"{file} {status.getLen()} {status.getModificationTime()}")
+    return stamps
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Refuse to write into an existing output."""
     if exists(spark, path):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cooccur.operators import counts, ranking
 from cooccur.operators.sizing import side_table
+from cooccur.plans import storage
 from cooccur.plans.collocations import DEFAULT_K, CollocationJob
 
 WIDTH = 3
@@ -30,7 +31,8 @@ def window_report(job: CollocationJob, width: int = WIDTH, k: int = DEFAULT_K) -
         return placed.groupBy("corpus", "decade", *keys).agg(F.sum(value).alias(value))
 
     words = in_windows(job.shared_word_counts, ["word"], "c")
-    words = counts.attach_totals(words, in_windows(job.totals, [], "n"))
+    # Kept first, so that the joins can split the pairs of a hot first word.
+    words = storage.checkpointed(counts.attach_totals(words, in_windows(job.totals, [], "n")))
     joined = counts.attach_first_count(in_windows(job.pair_counts, ["w1", "w2"], "c12"), words)
     report = ranking.report(ranking.score_pairs(counts.attach_second_count(joined, words)), k)
     return report.select(

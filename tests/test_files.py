@@ -10,7 +10,7 @@ from cooccur.sources import files
 
 def test_sequence_file_values_are_the_record_lines(spark, scratch):
     # Made-up corpus lines; keys above 2^31 so that they are written as LongWritable.
-    lines = ["tea\t1990\t3\t1\t1", "new york\t1991\t2\t1\t1", "bad\t19x0\t1\t1\t1"]
+    lines = ["tea\t1990\t3\t1\t1", "new york\t1991\t2\t1\t1", "bad\t19x0\t1\t1\t1", "", "two\nlines א", "x" * 3000, "tea"]
     rdd = spark.sparkContext.parallelize([(2**33 + i, line) for i, line in enumerate(lines)], 2)
     rdd.saveAsNewAPIHadoopFile(
         f"{scratch}/seq",

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cooccur.operators import prepare, ranking
+from cooccur.plans import model
 from cooccur.plans.collocations import CollocationJob
 from cooccur.plans.count_store import MOST_PARTS, pair_count_store, word_count_store
 from cooccur.plans.incremental import merge_loaded_batch, word_counts_with_totals
@@ -75,6 +76,45 @@ def test_staged_run_resumes_after_a_stop(spark, scratch, stop_after):
     assert [g[9] for g in got] == pytest.approx([e[9] for e in expected], abs=1e-9)
 
 
+def test_a_run_folder_is_refused_with_other_settings(spark, scratch):
+    def job(words, folder="in"):
+        table = spark.read.schema(schemas.RECORDS).parquet(f"{scratch}/{folder}")
+        return CollocationJob(table, table, stop_lines(spark, words))
+
+    records(spark, record_rows([ngram_line(*u) for u in UNIGRAMS])).write.parquet(f"{scratch}/in")
+    StagedCollocationRun(job(["the", "of"]), f"{scratch}/run")
+    StagedCollocationRun(job(["of", "the", "the"]), f"{scratch}/run")
+    with pytest.raises(ValueError):
+        StagedCollocationRun(job(["the"]), f"{scratch}/run")
+    with pytest.raises(ValueError):
+        StagedCollocationRun(job(["the", "of"]), f"{scratch}/run", k=5)
+    # A file replaced under its old name.
+    (name,) = [n for n in os.listdir(f"{scratch}/in") if n.endswith(".parquet")][:1]
+    os.utime(f"{scratch}/in/{name}", (1, 1))
+    with pytest.raises(ValueError):
+        StagedCollocationRun(job(["the", "of"]), f"{scratch}/run")
+
+
+def test_long_reports_keep_their_ranks_in_every_job(spark, scratch):
+    """Beyond 1,000 rows per decade, reports are cut from the full order."""
+    k, words = 1001, [f"word{n}" for n in range(1040)]
+    unigrams = records(spark, record_rows([ngram_line(w, 1990, 50 + n % 60) for n, w in enumerate(words)]))
+    bigrams = records(spark, record_rows([ngram_line(f"{w} {words[n - 7]}", 1990, 2 + n % 40) for n, w in enumerate(words)]))
+    job = CollocationJob(unigrams, bigrams, stop_lines(spark, ["the"]), k=k)
+    scored = sorted(job.shared_scores.collect(), key=lambda r: (-round(r["llr"], 6), r["w1"], r["w2"]))
+    expected = {(r["w1"], r["w2"]): rank for rank, r in enumerate(scored[:k], 1)}
+    assert len(scored) == len(words) and len(expected) == k
+
+    class Anything:
+        """Stands in for a model that finds every pair good."""
+
+        def score(self, pairs):
+            return pairs.withColumns({"p_good": F.lit(1.0), "predicted_good": F.lit(True)})
+
+    for report in (StagedCollocationRun(job, f"{scratch}/long", k=k).run(), model.filtered_report(Anything(), job.shared_scores, k)):
+        assert {(r["w1"], r["w2"]): r["rank"] for r in report.collect()} == expected
+
+
 def test_incremental_batches_equal_one_pass_and_repeat_is_a_no_op(spark, scratch):
     start = datetime(2026, 5, 1)
     lines = [ngram_line(*u) for u in UNIGRAMS]

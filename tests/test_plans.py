@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
-from cooccur.plans import analysis
+import pytest
+
+from cooccur.plans import analysis, change, records, windows
 from cooccur.plans.collocations import CollocationJob
 
 
@@ -34,3 +36,36 @@ def test_profiles_read_the_pairs_once(spark, data_root):
     steps = _plan(analysis.decade_corpus_profile(spark, folder))
     for plan in (both_sides, steps):
         assert len(re.findall(r"Location: InMemoryFileIndex[^\n]*bigram_records", plan)) == 1
+
+
+def _joins(plan) -> list[list[str]]:
+    """For each sort-merge join of a physical plan, what stands below the sorts of its two sides."""
+    children = plan.children()
+    below = [children.apply(i) for i in range(children.size())]
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        below = [plan.initialPlan()]
+    found = [join for child in below for join in _joins(child)]
+    if plan.nodeName() == "SortMergeJoin":
+        found.append([child.children().apply(0).nodeName() for child in below])
+    return found
+
+
+@pytest.mark.parametrize(
+    "query", [windows.collocations_by_corpus_window, change.meaning_shift_by_century, analysis.orphan_pairs]
+)
+def test_word_joins_shuffle_both_sides(spark, data_root, query):
+    """Spark splits the partition of a hot word only if both sides of the join are shuffled."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joins = _joins(query(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(joins) >= 2
+    assert all(side == "Exchange" for join in joins for side in join), joins
+
+
+def test_one_parse_feeds_valid_and_rejected_records(spark, data_root):
+    plan = _plan(records._parted_both(spark, f"{data_root}/sf0.001"))
+    for table in ("unigram_records", "bigram_records"):
+        assert len(re.findall(rf"Location: InMemoryFileIndex[^\n]*{table}", plan)) == 1
