@@ -53,6 +53,13 @@ class CollocationJob:
             **options,
         )
 
+    @classmethod
+    def from_typed(cls, unigrams: DataFrame, bigrams: DataFrame, stopword_lines: DataFrame, k: int = DEFAULT_K) -> CollocationJob:
+        """Job over rows that are typed already: corpus, rec_key, ngram, year, occurrences."""
+        job = cls(unigrams, bigrams, stopword_lines, k)
+        job.valid_unigrams, job.valid_bigrams = unigrams, bigrams
+        return job
+
     # ---- stop list -------------------------------------------------------
     @cached_property
     def stopwords(self) -> DataFrame:

@@ -14,7 +14,7 @@ from cooccur.functions.parsing import evaluate_once
 from cooccur.functions.text import decade_of
 from cooccur.operators.sizing import side_table
 from cooccur.plans import storage
-from cooccur.plans.collocations import CollocationJob
+from cooccur.plans.collocations import DEFAULT_K, CollocationJob
 from cooccur.sources import stages, tables
 from cooccur.sources.documents import tokens
 
@@ -89,6 +89,28 @@ def ngram_corpus_from_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_ngram_corpus(volumes, pages, storage.new_run_dir(spark, "ngram_corpus"))
 
 
+def run_volume_report(volumes: DataFrame, pages: DataFrame, stopword_lines: DataFrame, output_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Top ``k`` pairs per corpus and decade of the dated volumes, stored and read back.
+
+    ``output_dir``, which must not exist, gets ``ngrams`` (the n-gram corpus, with the
+    undated volumes), ``report`` (typed) and ``report_text`` (lines 'decade w1 w2<TAB>llr',
+    each decade together, best first)."""
+    storage.require_absent(volumes.sparkSession, output_dir)
+    counted = build_ngram_corpus(volumes, pages, f"{output_dir}/ngrams")
+    typed = counted.select("gram", "corpus", F.lit(None).cast("bigint").alias("rec_key"), "ngram", "year", F.col("match_count").alias("occurrences"))
+    unigrams, bigrams = (typed.where(F.col("gram") == gram).drop("gram") for gram in (1, 2))
+    CollocationJob.from_typed(unigrams, bigrams, stopword_lines, k).report.write.parquet(f"{output_dir}/report")
+    stored = volumes.sparkSession.read.parquet(f"{output_dir}/report")
+    stages.write_report(stored, f"{output_dir}/report_text")
+    return stored
+
+
+def ngram_report_from_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collocation report of the dated volumes, from pages to ranked pairs."""
+    inputs = [table(spark, data_dir) for table in (tables.volumes, tables.volume_pages, tables.stopword_lines)]
+    return run_volume_report(*inputs, storage.new_run_dir(spark, "volume_report"))
+
+
 # ---- dating by wording -------------------------------------------------------------
 
 

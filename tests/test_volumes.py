@@ -107,3 +107,20 @@ def test_quotations(spark, inputs):
         ("heb", "של", "של"): (0, 0, None, None, None, None),
         ("eng", "don't", "York"): (0, 0, None, None, None, None),
     }
+
+
+def test_report_equals_that_of_the_written_lines(spark, inputs, scratch):
+    from cooccur.plans.collocations import CollocationJob
+    from tests.conftest import record_rows, records, stop_lines
+
+    stops = stop_lines(spark, ["new"]).limit(1)
+    found = plans.run_volume_report(*inputs, stops, f"{scratch}/report", k=3)
+    with pytest.raises(FileExistsError):
+        plans.run_volume_report(*inputs, stops, f"{scratch}/report")
+    tables = []
+    for gram in (1, 2):
+        lines = spark.read.text(f"{scratch}/report/ngrams/lines").where(f"gram = {gram}").collect()
+        tables.append([row for corpus in ("eng", "heb") for row in record_rows([r["value"] for r in lines if r["corpus"] == corpus], corpus)])
+    expected = CollocationJob(*[records(spark, rows) for rows in tables], stops, k=3).report
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect())) and found.count()
+    assert spark.read.parquet(f"{scratch}/report/ngrams/undated").count() == 3
