@@ -10,8 +10,9 @@ labelling; it settles short or unusual blocks by their surroundings.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,12 +39,17 @@ ELEMENT_WEIGHT = {
     "article": 4.0, "main": 3.0, "nav": -9.0, "footer": -9.0, "aside": -9.0, "form": -9.0, "menu": -9.0, "button": -9.0,
     "dialog": -9.0, "header": -9.0, "h1": 1.5, "h2": 1.5, "h3": 1.5,
 }
-NAMED_BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notice|"
+_NAMES = (
+    r"(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notice|"
     r"popup|modal|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|comments?|replies|disqus|related|recommended|"
-    r"share|sharing|social|newsletter|subscribe|signup|login|search|widget|toolbar|pagination|pager|copyright|disclaimer)(?:$|[\s_-]|\d)",
-    re.IGNORECASE,
+    r"share|sharing|social|newsletter|subscribe|signup|login|search|widget|toolbar|pagination|pager|copyright|disclaimer)"
 )
+NAMED_BOILERPLATE = re.compile(rf"(?:^|[\s_-]){_NAMES}(?:$|[\s_-]|\d)", re.IGNORECASE)
+# Ids in a text are often made from its headings, as in `related-work`, so there the whole id must name boilerplate.
+WHOLLY_BOILERPLATE = re.compile(
+    rf"(?:{_NAMES}|area|bar|block|box|buttons?|container|form|links?|list|posts?|articles?|section|thread|wrapper|[\s_-]|\d)*", re.IGNORECASE
+)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "section"}
 NAMED_CONTENT = re.compile(r"(?:^|[\s_-])(?:article|post|entry|story|content|body|text|main)(?:$|[\s_-])", re.IGNORECASE)
 BOILERPLATE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form", "menu"}
 NAME_WEIGHT = {"boilerplate": -9.0, "content": 2.0}
@@ -54,20 +60,37 @@ SAME_PARENT, NEXT_BLOCK = 0.5, 0.3
 APART = -4.0
 
 
+class _Element(NamedTuple):
+    """An open element; ``weight`` is summed over all that surround it, and ``block``
+    is the depth of the innermost one that isn't inline."""
+
+    tag: str
+    number: int
+    weight: float
+    in_article: bool
+    unread: bool
+    block: int
+
+
 class _Blocks(HTMLParser):
-    """Collects blocks as [text pieces, characters in links, weight of the surroundings, parent element]."""
+    """Collects blocks as [text pieces, characters in links, weight of the surroundings, parent element].
+
+    Counts of the open elements tell whether a tag ends one of them, so the stack is
+    only searched where something is then taken off it."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        # Open elements: (tag, number, summed weight, inside an article, unread).
-        self.open = [("", 0, 0.0, False, False)]
-        self.links = self.count = 0
+        self.open = [_Element("", 0, 0.0, False, False, 0)]
+        self.counts: Counter[str] = Counter()
+        # Open elements inside each open container, up to the next one.
+        self.inside: list[Counter[str]] = [Counter()]
+        self.count = 0
         self.blocks: list[list] = []
         self.fresh = True
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag not in IN_HEAD:
-            self._end_head(anywhere=tag == "body")
+        if self.counts["head"] and (tag == "body" or tag not in IN_HEAD and self.open[-1].tag == "head"):
+            self._close("head")
         if tag not in INLINE:
             self.fresh = True
         if tag in VOID:
@@ -75,62 +98,63 @@ class _Blocks(HTMLParser):
                 self.handle_data(" ")
             return
         ended = ENDED_BY_NEXT.get(tag, {"p"} if tag not in INLINE else ())
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] in ended:
-                self._close(depth)
-                break
-            if self.open[depth][0] in CONTAINERS:
-                break
-        _, _, weight, in_article, unread = self.open[-1]
-        if not (tag == "header" and in_article):
+        if any(self.inside[-1][name] for name in ended):
+            self._close(*ended)
+        around = self.open[-1]
+        weight, unread = around.weight, around.unread or tag in UNREAD
+        if not (tag == "header" and around.in_article):
             weight += ELEMENT_WEIGHT.get(tag, 0.0)
         values = {name: value or "" for name, value in attrs if name in ("class", "id", "role", "hidden", "aria-hidden")}
         if values and tag not in ("html", "body"):
-            name = f"{values.get('class', '')} {values.get('id', '')}"
-            if NAMED_BOILERPLATE.search(name) or values.get("role") in BOILERPLATE_ROLES:
+            names, own_id = values.get("class", ""), values.get("id", "")
+            by_id = WHOLLY_BOILERPLATE.fullmatch if around.in_article or tag in HEADINGS else NAMED_BOILERPLATE.search
+            if NAMED_BOILERPLATE.search(names) or (own_id and NAMED_BOILERPLATE.search(own_id) and by_id(own_id)) or values.get("role") in BOILERPLATE_ROLES:
                 weight += NAME_WEIGHT["boilerplate"]
-            elif NAMED_CONTENT.search(name):
+            elif NAMED_CONTENT.search(f"{names} {own_id}"):
                 weight += NAME_WEIGHT["content"]
             unread = unread or "hidden" in values or values.get("aria-hidden") == "true"
         self.count += 1
-        self.links += tag == "a"
-        self.open.append((tag, self.count, weight, in_article or tag in ("article", "main"), unread or tag in UNREAD))
-
-    def _end_head(self, anywhere: bool = False) -> None:
-        """Close a head that is the innermost open element, or one that is open at all."""
-        for depth in range(len(self.open) - 1, 0, -1) if anywhere else [len(self.open) - 1]:
-            if self.open[depth][0] == "head":
-                self._close(depth)
-                break
-
-    def _close(self, depth: int) -> None:
-        self.links -= sum(entry[0] == "a" for entry in self.open[depth:])
-        if any(entry[0] not in INLINE for entry in self.open[depth:]):
-            self.fresh = True
-        del self.open[depth:]
+        block = around.block if tag in INLINE else len(self.open)
+        self.open.append(_Element(tag, self.count, weight, around.in_article or tag in ("article", "main"), unread, block))
+        self.counts[tag] += 1
+        if tag in CONTAINERS:
+            self.inside.append(Counter())
+        else:
+            self.inside[-1][tag] += 1
+
+    def _close(self, *tags: str) -> None:
+        """Take elements off the stack up to the innermost one with such a tag."""
+        tag = ""
+        while tag not in tags:
+            tag = self.open.pop().tag
+            self.counts[tag] -= 1
+            if tag in CONTAINERS:
+                self.inside.pop()
+            else:
+                self.inside[-1][tag] -= 1
+            if tag not in INLINE:
+                self.fresh = True
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] == tag:
-                self._close(depth)
-                break
-            # A stray end tag of a smaller element doesn't end the container it stands in.
-            if self.open[depth][0] in CONTAINERS and tag not in CONTAINERS:
-                break
+        # A stray end tag of a smaller element doesn't end the container it stands in.
+        if self.counts[tag] if tag in CONTAINERS else self.inside[-1][tag]:
+            self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if data.strip():
-            self._end_head()
-        if self.open[-1][4]:
+        if data.strip() and self.open[-1].tag == "head":
+            self._close("head")
+        here = self.open[-1]
+        if here.unread:
             return
+        block = self.open[here.block]
         if self.fresh:
             if not data.strip():
                 return
-            block = next(k for k in range(len(self.open) - 1, -1, -1) if self.open[k][0] not in INLINE)
-            self.blocks.append([[], 0, self.open[-1][2], self.open[max(0, block - 1)][1]])
+            self.blocks.append([[], 0, here.weight, self.open[max(0, here.block - 1)].number])
             self.fresh = False
         self.blocks[-1][0].append(data)
-        if self.links:
+        # A paragraph of an article may well consist of a link.
+        if self.counts["a"] and not (block.tag == "p" and block.in_article):
             self.blocks[-1][1] += len(data.strip())
 
 
