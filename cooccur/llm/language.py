@@ -7,11 +7,11 @@ language stays in the mixture only if the likelihood it adds pays for itself.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ EM_STEPS = 30
 UNKNOWN = "und"
 GUESS = "lang string, score double, shares map<string,double>"
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 
 
 def trigrams(text: str | None) -> np.ndarray:
