@@ -13,13 +13,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cooccur.llm.common import read_table, store
+from cooccur.llm.common import read_table, store, union_all
 
 # (host, path, verdict); a rule holds for its host and all subdomains.
 Rule = tuple[str, str, str]
 
-# Labelled URLs that the trees are fitted on, at most.
-TRAINING_ROWS = 20_000
+# Labelled URLs of each verdict that the trees are fitted on, at most.
+URLS_PER_VERDICT = 10_000
 TREES = 12
 DEPTH = 4
 FEATURES = [
@@ -80,22 +80,33 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     The longest fitting rule decides; where none fits, the trees do.  If the
     labelled URLs have a single verdict, or there are none, so do the others
     (``allow`` if none).  A null url has an empty host and path.  Existing columns of
-    these names are replaced."""
+    these names are replaced.
+
+    A URL counts once for the trees, however many pages have it."""
     kept = [c for c in pages.columns if c not in {"host", "path", "rule", "verdict"}]
     urls = pages.select(*kept).withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     urls = urls.withColumn("_ruled", matching_rule(F.col("host"), F.col("path"), rules))
     blocked = (F.col("verdict") == "block").cast("double")
-    labelled = urls.where("_ruled is not null").select("url", "host", "path", "_ruled.verdict")
-    sample = labelled.orderBy(F.xxhash64("url"), "url").limit(TRAINING_ROWS)
-    sample = store(_lexical(sample).withColumn("label", blocked), "url-sample")
-    totals = sample.agg(F.count("*").alias("n"), F.sum("label").alias("blocked")).first()
-    rest = F.lit("block" if totals["n"] and totals["blocked"] == totals["n"] else "allow")
-    if totals["n"] and 0 < totals["blocked"] < totals["n"]:
-        # Counted over all labelled URLs, so that rare suffixes are known too; in practice one row per top-level domain.
-        suffix = F.substring_index("host", ".", -1).alias("suffix")
-        counted = store(labelled.groupBy(suffix).agg(F.count("*").alias("n"), F.sum(blocked).alias("blocked")), "url-suffixes")
-        everything = counted.agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked")).first()
+    labelled = store(urls.where("_ruled is not null").select("url", "host", "path", "_ruled.verdict").distinct(), "urls")
+    # Counted over all labelled URLs, so that rare suffixes are known too; in practice one row per top-level domain.
+    suffix = F.substring_index("host", ".", -1).alias("suffix")
+    counted = store(labelled.groupBy(suffix).agg(F.count("*").alias("n"), F.sum(blocked).alias("blocked")), "url-suffixes")
+    everything = counted.agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked")).first()
+    rest = F.lit("block" if everything["n"] and everything["blocked"] == everything["n"] else "allow")
+    if everything["n"] and 0 < everything["blocked"] < everything["n"]:
         base = everything["blocked"] / everything["n"]
+        numbers = {"block": everything["blocked"], "allow": everything["n"] - everything["blocked"]}
+        # Each verdict keeps its weight if its URLs are more than the trees are fitted on.
+        sample = union_all(
+            [
+                labelled.where(F.col("verdict") == verdict)
+                .orderBy(F.xxhash64("url"), "url")
+                .limit(URLS_PER_VERDICT)
+                .withColumn("weight", F.lit(max(1.0, number / URLS_PER_VERDICT)))
+                for verdict, number in numbers.items()
+            ]
+        )
+        sample = store(_lexical(sample).withColumn("label", blocked), "url-sample")
         suffixes = counted.select(
             "suffix",
             ((F.col("blocked") + 10 * base) / (F.col("n") + 10)).alias("suffix_blocked"),
@@ -106,8 +117,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
             known = rows.join(suffixes, "suffix", "left").fillna({"suffix_blocked": base, "suffix_share": 0.0})
             return VectorAssembler(inputCols=FEATURES, outputCol="_features").transform(known)
 
-        model = GBTClassifier(featuresCol="_features", maxIter=TREES, maxDepth=DEPTH, seed=1).fit(
-            vectors(sample).select("_features", "label").coalesce(1)
+        model = GBTClassifier(featuresCol="_features", maxIter=TREES, maxDepth=DEPTH, seed=1, weightCol="weight").fit(
+            vectors(sample).select("_features", "label", "weight").coalesce(1)
         )
         model.setProbabilityCol("_probability").setRawPredictionCol("_raw").setPredictionCol("_predicted")
         # Distinct names keep columns of the pages apart from the features.
