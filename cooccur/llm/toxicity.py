@@ -1,35 +1,33 @@
 """Toxicity by a bidirectional gated recurrent network with attention pooling.
 
 A word enters the network as the sum of a word vector and the mean vector of its
-character trigrams, so that words outside the vocabulary count too.  Word vectors
-start from how much the word or trigram leans to toxic texts.  Texts of any length are read in
+character trigrams, so that words outside the vocabulary count too.  Both are learned
+with the network, from a random start in which one number tells how much the word or
+trigram leans to toxic texts.  Texts of any length are read in
 overlapping windows; a text is as toxic as its worst window.  The network is
-trained in numpy on a bounded sample of labelled documents.  Of long ones it
-learns from the windows that a first network finds most toxic, and the threshold
-comes from whole texts.
+trained in numpy on all windows of a bounded sample of labelled documents.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType
 
-from cooccur.llm.common import in_fold, read_table, store
+from cooccur.llm.common import in_fold, read_table
 from cooccur.llm.labels import labelled_sample
 
 WINDOW = 64
 STRIDE = 32
 # Labelled documents of each class that the network is trained on, at most.
 ROWS_PER_CLASS = 1500
-# Words of a document that the network is fitted to at most: its most toxic windows.
-TRAINING_WORDS = 1600
 # Words of fewer sample documents enter by their letters alone.
 LEAST_DOCUMENTS = 3
 # Standard deviations by which a word's toxic share may be off by chance.
@@ -38,6 +36,8 @@ TRIGRAM_SLOTS = 1 << 13
 VECTOR = 8
 HIDDEN = 8
 STEPS = 300
+# Share that word and trigram vectors lose in a step.
+FADING = 0.003
 BATCH = 192
 # Windows read side by side when scoring; their states fit a core's cache.
 SIDE_BY_SIDE = 512
@@ -115,8 +115,8 @@ class Network:
         draw = np.random.default_rng(seed)
         normal = lambda *shape, scale: draw.normal(0, scale, shape).astype(np.float32)
         self.w = {
-            "words": np.zeros((len(words), VECTOR), dtype=np.float32),
-            "trigrams": np.zeros((TRIGRAM_SLOTS, VECTOR), dtype=np.float32),
+            "words": normal(len(words), VECTOR, scale=0.05),
+            "trigrams": normal(TRIGRAM_SLOTS, VECTOR, scale=0.05),
             "attend": normal(2 * HIDDEN, HIDDEN, scale=0.2),
             "attention": normal(HIDDEN, scale=0.2),
             "out": normal(2 * HIDDEN, scale=0.2),
@@ -212,7 +212,7 @@ def windows_of(n_words: int) -> list[int]:
 def _windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All windows of numbered texts: text number, word ids, and presence (0: padding)."""
     starts = [(n, start) for n, text in enumerate(texts) for start in windows_of(len(text))]
-    ids = np.zeros((len(starts), WINDOW), dtype=np.int64)
+    ids = np.zeros((len(starts), WINDOW), dtype=np.int32)
     here = np.zeros((len(starts), WINDOW, 1), dtype=np.float32)
     for row, (n, start) in enumerate(starts):
         part = texts[n][start : start + WINDOW]
@@ -235,9 +235,9 @@ def _logits(network: Network, words: Words, ids: np.ndarray, here: np.ndarray) -
     return np.concatenate(found)
 
 
-def score_words(network: Network, texts: list[list[str]]) -> np.ndarray:
-    """Toxicity of tokenised texts, each the maximum over all its windows."""
-    worst = np.full(len(texts), -np.inf)
+def score_words(network: Network, texts: Iterable[list[str]], count: int) -> np.ndarray:
+    """Toxicity of ``count`` tokenised texts, each the maximum over all its windows."""
+    worst = np.full(count, -np.inf)
     waiting: list[tuple[int, list[str]]] = []
 
     def read() -> None:
@@ -273,35 +273,27 @@ def _is_copy(words: list[str], seen: list[set[int]]) -> bool:
     return known >= 2
 
 
-def _tokenise(texts: list[str], labels: list[int]) -> tuple[list[list[str]], np.ndarray, np.ndarray]:
-    """Words, labels and positions of the texts that have words and aren't near copies, which would
+def _tokenise(texts: list[str], labels: list[int]) -> tuple[list[list[str]], np.ndarray]:
+    """Words and labels of the texts that have words and aren't near copies, which would
     pass a chance of one text off as a habit of many."""
-    tokens, known, places = [], [], []
+    tokens, known = [], []
     seen: list[set[int]] = [set(), set(), set()]
-    for place, (text, label) in enumerate(zip(texts, labels)):
-        words = words_of(text)
+    for text, label in zip(texts, labels):
+        # Equal words share their memory.
+        words = [sys.intern(word) for word in words_of(text)]
         if words and not _is_copy(words, seen):
             tokens.append(words)
             known.append(label)
-            places.append(place)
-    return tokens, np.array(known, dtype=np.int64), np.array(places, dtype=np.int64)
+    return tokens, np.array(known, dtype=np.int64)
 
 
-def train(
-    texts: list[str],
-    labels: list[int],
-    steps: int = STEPS,
-    seed: int = 1,
-    whole_scores: Callable[[Network, np.ndarray], np.ndarray] | None = None,
-) -> Network | None:
+def train(texts: list[str], labels: list[int], steps: int = STEPS, seed: int = 1) -> Network | None:
     """A network fitted to labelled texts, or None unless both classes have words.
 
     A toxic text need not be toxic throughout: of its windows, those count as toxic
     that hold leaning words, later those that the network finds so, and always the
-    worst.  One text in four is kept back to set the threshold.  If ``texts`` are
-    parts of longer ones, ``whole_scores`` gives the scores of the whole texts at
-    some positions."""
-    tokens, label, places = _tokenise(texts, labels)
+    worst.  One text in four is kept back to set the threshold."""
+    tokens, label = _tokenise(texts, labels)
     if len(np.unique(label)) < 2:
         return None
     kept_back = np.zeros(len(label), dtype=bool)
@@ -330,7 +322,7 @@ def train(
         chosen = np.r_[draw.choice(toxic, BATCH // 2), draw.choice(clean, BATCH // 2, p=clean_odds)]
         used, positions = np.unique(ids[chosen].T, return_inverse=True)
         positions, present, some = positions.reshape(WINDOW, -1), here[chosen].swapaxes(0, 1), words.only(used)
-        keep = (draw.random((len(used), 1)) < 0.8).astype(np.float32)
+        keep = (draw.random((len(used), 1)) < 0.5).astype(np.float32)
         vectors, trace = network.vectors(some, keep), {}
         logits = network.logits(vectors, positions, present, trace)
         error = ((_sigmoid(logits) - truth[chosen]) / BATCH).astype(np.float32)
@@ -339,13 +331,12 @@ def train(
             mean[name] += 0.1 * (g - mean[name])
             square[name] += 0.01 * (g * g - square[name])
             scale = np.sqrt(square[name] / (1 - 0.99 ** (step + 1))) + 1e-6
-            # The tables hold one row per word or trigram and learn slowly, lest they learn the sample by heart.
-            rate = (0.0001 if name in ("words", "trigrams") else 0.01) * (1 - 0.9 * step / steps)
+            if name in ("words", "trigrams"):
+                # Vectors that no text needs fade, lest the tables learn the sample by heart.
+                network.w[name] *= 1 - FADING
+            rate = 0.01 * (1 - 0.9 * step / steps)
             network.w[name] -= rate * mean[name] / (1 - 0.9 ** (step + 1)) / scale
-    if whole_scores is None:
-        scores = score_words(network, [t for t, k in zip(tokens, kept_back) if k])
-    else:
-        scores = whole_scores(network, places[kept_back])
+    scores = score_words(network, [t for t, k in zip(tokens, kept_back) if k], int(kept_back.sum()))
     _set_threshold(network, scores, label[kept_back])
     return network
 
@@ -373,64 +364,18 @@ def toxicity_column(text: Column, network: Network | None) -> Column:
             if network is None:
                 yield pd.Series(np.zeros(len(texts)))
                 continue
-            yield pd.Series(score_words(network, [words_of(t) for t in texts]))
+            yield pd.Series(score_words(network, map(words_of, texts), len(texts)))
 
     return score(text)
 
 
-def _most_toxic(network: Network, words: list[str], n: int) -> list[int]:
-    """Starts of the ``n`` most toxic windows of a text that don't overlap, in order."""
-    starts, logits = [], []
-    for first in range(0, len(words), WORDS_AT_ONCE):
-        distinct, numbered = _number([words[first : first + WORDS_AT_ONCE + WINDOW - STRIDE]])
-        _, ids, here = _windows(numbered)
-        starts += [first + start for start in windows_of(len(numbered[0]))]
-        logits.append(_logits(network, Words(distinct, network.vocabulary), ids, here))
-    chosen: set[int] = set()
-    for k in np.argsort(-np.concatenate(logits), kind="stable"):
-        if not {starts[k] - STRIDE, starts[k], starts[k] + STRIDE} & chosen:
-            chosen.add(starts[k])
-            if len(chosen) == n:
-                break
-    return sorted(chosen)
-
-
-def excerpt(text: str | None, network: Network | None = None) -> str:
-    """At most TRAINING_WORDS words of a text: the windows that ``network`` finds
-    most toxic of all, or stretches spread over the text."""
-    words, n = words_of(text), TRAINING_WORDS // WINDOW
-    if len(words) > TRAINING_WORDS:
-        starts = _most_toxic(network, words, n) if network else np.linspace(0, len(words) - WINDOW, n).astype(int)
-        words = [w for start in starts for w in words[start : start + WINDOW]]
-    return " ".join(words)
-
-
 def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column) -> Network | None:
     """A network trained on a sample of the ``usable`` rows of ``labels`` (doc_id, toxic).
 
-    Whole texts are read in tasks only, as a sample of long ones may not fit the driver."""
-    sample = store(labelled_sample(docs, labels, "toxic", usable, ROWS_PER_CLASS), "toxicity-sample")
-    sample = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism, "doc_id")
-
-    def excerpts(network: Network | None) -> pd.DataFrame:
-        @F.pandas_udf(StringType())
-        def cut(texts: pd.Series) -> pd.Series:
-            return texts.map(lambda text: excerpt(text, network))
-
-        return sample.select("doc_id", "label", cut("text").alias("text")).toPandas().sort_values("doc_id")
-
-    found = excerpts(None)
-    network = train(list(found["text"]), list(found["label"]))
-    if network is None or (found["text"].str.count(" ") + 1 < TRAINING_WORDS).all():
-        return network
-    found = excerpts(network)
-
-    def whole_scores(network: Network, places: np.ndarray) -> np.ndarray:
-        ids = found["doc_id"].iloc[places].tolist()
-        scored = sample.where(F.col("doc_id").isin(ids)).select("doc_id", toxicity_column(F.col("text"), network).alias("score"))
-        return scored.toPandas().set_index("doc_id")["score"].loc[ids].to_numpy()
-
-    return train(list(found["text"]), list(found["label"]), whole_scores=whole_scores)
+    The sample, at most ``ROWS_PER_CLASS`` documents of each class, is read whole."""
+    sample = labelled_sample(docs, labels, "toxic", usable, ROWS_PER_CLASS).select("doc_id", "label", "text")
+    found = sample.toPandas().sort_values("doc_id")
+    return train(list(found["text"]), list(found["label"]))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
