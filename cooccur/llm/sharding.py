@@ -1,12 +1,11 @@
 """Shards of equal row counts that keep linked documents together.
 
 Balanced label propagation: documents with equal texts are linked.  They start
-in shards given by a hash, and all of a group take the shard that holds most of
-them.  As every member is linked with every other, one round settles that.  The
-balance is then a plan over counts: of the groups of one size that ask for one
-shard, as many are admitted, whole, as it has room for; the others go where
-there is room, and groups change places until no exchange lets another one in.
-Unlinked documents then fill every shard to its exact size.
+in shards given by a hash.  In each round, the members of a group ask to move to the
+shard that holds most of them and still has room for all; large groups are admitted
+first.  Those turned away ask again in the next round, until no group can move.
+Groups then change places where that lets another one in whole, a plan over counts.
+Unlinked documents fill every shard to its exact size.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cooccur.llm.common import attach, number_rows, read_table, store
+from cooccur.llm.common import attach, number_rows, read_table, store, union_all
 
 
 class Plan:
@@ -107,6 +106,40 @@ def _table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     return F.broadcast(spark.range(1).select(F.inline(parsed)))
 
 
+def propagate(members: DataFrame, quotas: list[int], rounds: int | None = None) -> DataFrame:
+    """Shard (``goal``) that each group of linked rows moves to: link, n (its rows), goal.
+
+    ``members``, a stored table, tells how many rows (n) of each link start in each
+    shard (start).  ``quotas`` are the rows that fit in each.  Groups that found no room,
+    or are still turned away after ``rounds`` rounds, get the shard that holds most of them."""
+    spark, shards, room = members.sparkSession, len(quotas), list(quotas)
+    sizes = members.groupBy("link").agg(F.sum("n").alias("size")).where("size > 1")
+    waiting = store(members.join(sizes, "link"), "shard-members")
+    # The number of members and their shard in one number, so that the largest names the shard.
+    most = F.max(F.col("n") * shards + F.col("start"))
+    settled: list[DataFrame] = []
+    while rounds is None or len(settled) < rounds:
+        has_room = F.array(*[F.lit(rows).cast("bigint") for rows in room])[F.col("start")] >= F.col("size")
+        wishes = waiting.where(has_room).groupBy("link", "size").agg((most % shards).alias("goal"))
+        wishes = store(wishes.withColumn("kind", F.col("size") * shards + F.col("goal")), "shard-wishes")
+        asked = {r["kind"]: r["groups"] for r in wishes.groupBy("kind").agg(F.count(F.lit(1)).alias("groups")).collect()}
+        if not asked:
+            break
+        admitted = []
+        for kind in sorted(asked, reverse=True):
+            size, goal = divmod(kind, shards)
+            groups = min(asked[kind], room[goal] // size)
+            room[goal] -= groups * size
+            admitted.append({"_kind": kind, "groups": groups})
+        ranked = number_rows(wishes, "kind", ["link"], "rank", sum(asked.values()))
+        fits = (F.col("kind") == F.col("_kind")) & (F.col("rank") < F.col("groups"))
+        moved = ranked.join(_table(spark, admitted, "_kind bigint, groups bigint"), fits)
+        settled.append(store(moved.select("link", F.col("size").alias("n"), "goal"), "shard-moved"))
+        waiting = store(waiting.join(settled[-1].select("link"), "link", "left_anti"), "shard-members")
+    left = waiting.groupBy("link", "size").agg((most % shards).alias("goal")).withColumnRenamed("size", "n")
+    return union_all([*settled, left])
+
+
 def assign_shards(docs: DataFrame, shards: int, keep: Sequence[str] = ()) -> DataFrame:
     """``shard`` and ``slot`` for every row of ``docs`` (doc_id, text).
 
@@ -130,11 +163,9 @@ def assign_shards(docs: DataFrame, shards: int, keep: Sequence[str] = ()) -> Dat
     total = rows.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
     start = F.pmod(F.xxhash64("doc_id", "size"), F.lit(shards))
-    members = rows.groupBy("link", start.alias("start")).agg(F.count(F.lit(1)).alias("n"))
-    # The number of members and their shard in one number, so that the largest names the shard.
-    groups = members.groupBy("link").agg(F.sum("n").alias("n"), F.max(F.col("n") * shards + F.col("start")).alias("most"))
-    kind = F.col("n") * shards + F.col("most") % shards
-    groups = store(groups.where("n > 1").select("link", "n", kind.alias("kind")), "shard-groups")
+    members = store(rows.groupBy("link", start.alias("start")).agg(F.count(F.lit(1)).alias("n")), "shard-starts")
+    kind = F.col("n") * shards + F.col("goal")
+    groups = store(propagate(members, quotas).select("link", "n", kind.alias("kind")), "shard-groups")
     counts = {r["kind"]: r["groups"] for r in groups.groupBy("kind").agg(F.count(F.lit(1)).alias("groups")).collect()}
     plan = Plan([(k // shards, k % shards, n) for k, n in counts.items()], quotas)
 

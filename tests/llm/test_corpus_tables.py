@@ -156,6 +156,24 @@ def test_shards_keep_whole_groups_when_every_text_has_copies(spark):
     assert len(found["same"]) == 2 and sum(len(s) > 1 for s in found.values()) <= 2
 
 
+def test_links_cut_by_shards_fall_with_every_round(spark):
+    # Five groups of four rows that all have most rows in the first shard, and one too large for any.
+    starts = [(f"g{g}", shard, n) for g in range(5) for shard, n in ((0, 2), (1, 1), (2, 1))] + [("large", 0, 30)]
+    members = store(spark.createDataFrame(starts, "link string, start int, n bigint"), "test-members")
+    cuts = []
+    for rounds in (0, 1, 2, 3, None):
+        found = {r["link"]: r["goal"] for r in sharding.propagate(members, [10, 10, 10], rounds).collect()}
+        assert set(found) == {link for link, _, _ in starts}
+        moved, room = 0, [10, 10, 10]
+        for link in sorted(found):
+            if link != "large" and room[found[link]] >= 4:
+                room[found[link]] -= 4
+                moved += 1
+        # A group that stays spread over three shards has five of its six links cut.
+        cuts.append(5 * (5 - moved))
+    assert cuts == [15, 15, 5, 0, 0]
+
+
 def test_groups_change_places_to_let_another_in():
     plan = sharding.Plan([(3, 0, 2), (2, 0, 4)], [7, 7])
     assert not plan.split and plan.room == [0, 0]

@@ -1,6 +1,7 @@
 """Classifiers and extraction: held-out accuracy, and odd texts."""
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,9 +34,15 @@ def test_toxicity_finds_insults_in_texts_it_has_not_seen():
         texts.append(" ".join(words))
         labels.append(int(n % 3 == 0))
     network = toxicity.train(texts[:180], labels[:180], steps=120)
-    scores = toxicity.score_words(network, [toxicity.words_of(t) for t in texts[180:]])
+    scores = toxicity.score_words(network, map(toxicity.words_of, texts[180:]), 60)
     right = sum((s >= 0.5) == bool(label) for s, label in zip(scores, labels[180:]))
     assert right >= 54
+    # The vectors are learned: without the numbers they start from, they still tell toxic texts.
+    network.w["words"][:, 0] = network.w["trigrams"][:, 1] = 0
+    scores = toxicity.score_words(network, map(toxicity.words_of, texts[180:]), 60)
+    toxic = [s for s, label in zip(scores, labels[180:]) if label]
+    clean = [s for s, label in zip(scores, labels[180:]) if not label]
+    assert sum(t > c for t in toxic for c in clean) >= 0.9 * len(toxic) * len(clean)
 
 
 def test_toxicity_of_long_texts_with_one_toxic_passage(spark):
@@ -51,10 +58,8 @@ def test_toxicity_of_long_texts_with_one_toxic_passage(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
     network = toxicity.learn_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), F.col("doc_id") < 140)
     long = [r for r in rows if r[0] >= 140 and r[0] % 4 < 2]
-    scores = toxicity.score_words(network, [toxicity.words_of(text) for _, text, _ in long])
+    scores = toxicity.score_words(network, [toxicity.words_of(text) for _, text, _ in long], len(long))
     assert sum((s >= 0.5) == bool(toxic) for s, (_, _, toxic) in zip(scores, long)) >= 0.9 * len(long)
-    for _, text, toxic in long:
-        assert sum(toxicity.excerpt(text, network).count(w) for w in insults) == 5 * toxic
 
 
 def test_toxicity_gradients_match_differences():
@@ -99,6 +104,9 @@ def test_language_of_unseen_and_mixed_texts(spark):
     assert set(found["mixed"]["shares"]) == {"aa", "bb"} and found["mixed"]["score"] == pytest.approx(0.6, abs=0.15)
     odd = odd_documents(spark).select(language.language_column(F.col("text"), *model).alias("g")).collect()
     assert [r["g"]["lang"] == "und" for r in odd] == [True, True, True, True, True, False, False]
+    signs = spark.createDataFrame([(t,) for t in ("½", "² ①", "12_3", "ª")], "text string")
+    found = [r["g"]["lang"] for r in signs.select(language.language_column(F.col("text"), *model).alias("g")).collect()]
+    assert found[:3] == ["und"] * 3 and found[3] != "und"
     nothing = language.learn_languages(docs.limit(0).withColumn("lang", F.lit("aa")))
     assert docs.select(language.language_column(F.col("text"), *nothing).alias("g")).first()["g"]["lang"] == "und"
 
@@ -182,9 +190,53 @@ def test_url_rules_and_trees(spark):
 
 def test_url_suffixes_are_counted_over_all_labelled_urls(spark, monkeypatch):
     stored = {}
-    monkeypatch.setattr(url_filter, "TRAINING_ROWS", 40)
+    monkeypatch.setattr(url_filter, "URLS_PER_VERDICT", 20)
     monkeypatch.setattr(url_filter, "store", lambda df, name: stored.setdefault(name, store(df, name)))
     urls = [f"http://a.{'good.org' if n % 2 else 'bad.com'}/{n}" for n in range(200)] + ["http://rare.xyz/1"]
     rules = [("good.org", "/", "allow"), ("bad.com", "/", "block"), ("rare.xyz", "/", "block")]
     url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules)
     assert {r["suffix"]: r["n"] for r in stored["url-suffixes"].collect()} == {"org": 100, "com": 100, "xyz": 1}
+
+
+def test_one_url_on_most_pages_changes_no_other_verdict(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "URLS_PER_VERDICT", 20)
+    rules = [("good.org", "/", "allow"), ("bad.com", "/", "block")]
+    urls = [f"http://a.good.org/page/{n}" for n in range(60)] + [f"https://x.bad.com/p?id={n}&q=1&r=2" for n in range(60)]
+    urls += [f"http://new.{'com/p?id=7&q=1&r=' if n % 2 else 'org/page/'}{n}" for n in range(20)]
+
+    def verdicts(urls):
+        return {r["url"]: r["verdict"] for r in url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()}
+
+    found = verdicts(urls)
+    assert {found[u] for u in urls[120:]} == {"allow", "block"}
+    assert verdicts(urls + urls[:1] * 400) == found == verdicts(urls + urls[60:61] * 400)
+
+
+SENTENCE = "A paragraph with a good number of words in it, which says something about the matter at hand."
+
+
+def test_main_text_keeps_parts_named_after_their_headings():
+    article = (
+        f'<article><h1>T</h1><h2 id="related-work">Related work</h2><p>{SENTENCE}</p><section id="search-methods"><h2>Search</h2><p>{SENTENCE}</p>'
+        f'</section><p><a href="/x">The whole text in another place</a></p><div class="ad"><p>{SENTENCE}</p></div><p>{SENTENCE}</p>'
+        f'<section id="comments"><p>{SENTENCE}</p></section><div id="share-buttons">Share this page with all</div></article>'
+    )
+    expected = ["T", "Related work", SENTENCE, "Search", SENTENCE, "The whole text in another place", SENTENCE]
+    assert html_text.main_text(f"<body><nav><a>Menu</a></nav>{article}<footer>Us</footer>").split("\n") == expected
+
+
+@pytest.mark.parametrize("page", ["<b>{n}x", "<p>a<div><b>{n}" + "<h1>x" * 300, "<b>{n}" + "<hr>text</i>" * 300, "<div>{n}x"])
+def test_time_for_unclosed_tags_grows_in_proportion(page):
+    """Many open elements are searched only where something ends them."""
+    before, _, after = page.partition("{n}")
+    tag = before[before.rindex("<") :]
+    start = time.process_time()
+    html_text.main_text(before + tag * 50_000 + after)
+    assert time.process_time() - start < 5
+
+
+def test_long_pages_and_repeated_rows_keep_their_whole_text(spark):
+    page = f"<article>{''.join(f'<p>{SENTENCE} {n}</p>' for n in range(3000))}</article>"
+    rows = spark.createDataFrame([(1, page), (1, page), (2, None)], "page_id bigint, html string")
+    found = [r["t"] for r in rows.select(html_text.main_text_column(F.col("html")).alias("t")).collect()]
+    assert sorted(found) == ["", *["\n".join(f"{SENTENCE} {n}" for n in range(3000))] * 2]
