@@ -38,21 +38,34 @@ def word_counts_with_totals(store: CountStore) -> DataFrame | None:
     return counts.attach_totals(words, counts.decade_totals(words)).select("corpus", "decade", "word", "c", "n")
 
 
+def store_by_load_day(records: DataFrame, path: str) -> DataFrame:
+    """``records`` written with a folder per day of loading, so that a batch reads only its days."""
+    by_day = records.withColumn("loaded_day", F.to_date("loaded_at"))
+    by_day.hint("rebalance", "loaded_day").write.partitionBy("loaded_day").parquet(path)
+    return records.sparkSession.read.schema(by_day.schema).parquet(path)
+
+
 def merge_loaded_batch(store: CountStore, records: DataFrame, stopwords: DataFrame, until: datetime, kind: str) -> bool:
     """Merge the records loaded after the store's last boundary and up to
     ``until`` (records without a load time go with the first batch).  A
-    boundary at or before the last merged one changes nothing.  Returns
+    boundary at or before the last merged one changes nothing.  Records
+    ``store_by_load_day`` are only read for the days of the batch.  Returns
     whether a merge happened."""
     state = store.state()
     last = state.get("loaded_through")
     if last is not None and until.isoformat() <= last:
         return False
     window = F.col("loaded_at") <= F.lit(until)
+    days = F.col("loaded_day") <= F.to_date(F.lit(until))
     if "loaded_through" not in state:
         window = window | F.col("loaded_at").isNull()
+        days = days | F.col("loaded_day").isNull()
     elif last is not None:
-        window = window & (F.col("loaded_at") > F.lit(datetime.fromisoformat(last)))
+        after = F.lit(datetime.fromisoformat(last))
+        window, days = window & (F.col("loaded_at") > after), days & (F.col("loaded_day") >= F.to_date(after))
     batch = records.where(window)
+    if "loaded_day" in records.columns:
+        batch = batch.where(days)
     delta = kept_word_rows(batch, stopwords) if kind == "word" else kept_pair_rows(batch, stopwords)
     store.merge(delta, {"loaded_through": until.isoformat()})
     return True
@@ -74,6 +87,7 @@ def _run_incremental(spark: SparkSession, data_dir: str, kind: str, batches: int
     stopwords = side_table(prepare.stopword_list(tables.stopword_lines(spark, data_dir)))
     folder = storage.new_run_dir(spark, f"incremental_{kind}_counts")
     store = word_count_store(spark, folder) if kind == "word" else pair_count_store(spark, folder)
+    records = store_by_load_day(records, f"{folder}-records")
     boundaries = load_boundaries(records, batches)
     for until in boundaries:
         merge_loaded_batch(store, records, stopwords, until, kind)

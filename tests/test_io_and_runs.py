@@ -12,7 +12,7 @@ from cooccur.operators import prepare, ranking
 from cooccur.plans import model
 from cooccur.plans.collocations import CollocationJob
 from cooccur.plans.count_store import MOST_PARTS, pair_count_store, word_count_store
-from cooccur.plans.incremental import merge_loaded_batch, word_counts_with_totals
+from cooccur.plans.incremental import merge_loaded_batch, store_by_load_day, word_counts_with_totals
 from cooccur.plans.saved import consolidated_store, upsert_part_files, word_count_rows
 from cooccur.plans.staged import STAGES, StagedCollocationRun, StageStopped
 from cooccur.sources import schemas, stages
@@ -131,6 +131,23 @@ def test_incremental_batches_equal_one_pass_and_repeat_is_a_no_op(spark, scratch
     assert _sorted(word_counts_with_totals(store), cols) == _sorted(once, cols)
 
 
+def test_a_batch_reads_only_its_days(spark, scratch):
+    start = datetime(2026, 5, 1, 23)
+    rows = [(i, ngram_line("tea", 1990, 10**i), "eng", "f", start + timedelta(days=i)) for i in range(6)]
+    by_day = store_by_load_day(records(spark, [*rows, (9, ngram_line("tea", 1990, 5), "eng", "f", None)]), f"{scratch}/days")
+    stops, store = prepare.stopword_list(stop_lines(spark, ["the"])), word_count_store(spark, f"{scratch}/store")
+    totals = []
+    for day in (1, 2, 5):
+        assert merge_loaded_batch(store, by_day, stops, start + timedelta(days=day), "word")
+        totals.append(store.read().first()["c"])
+        for folder in os.listdir(f"{scratch}/days"):
+            # A day that is merged can't be read again.
+            if folder.startswith("loaded_day=") and folder < f"loaded_day={(start + timedelta(days=day)).date()}":
+                for name in os.listdir(f"{scratch}/days/{folder}"):
+                    open(f"{scratch}/days/{folder}/{name}", "wb").close()
+    assert totals == [16, 116, 111116]
+
+
 def test_upserting_a_part_file_twice_changes_nothing(spark, scratch):
     # Made-up saved word-count lines, split over two part files.
     lines = [
