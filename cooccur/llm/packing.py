@@ -12,9 +12,11 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from codecs import charmap_decode
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
@@ -36,12 +38,14 @@ WORDS_KEPT = 500_000
 # in parts that start there.  Such parts: one or more characters up to the next space before a word.
 _WORD = re.compile(r"(?s).[^ ]*(?: (?!\S)[^ ]*)*")
 _NEXT_WORD = re.compile(r" (?=\S)")
+_ID = attrgetter("id")
 # How byte-level tokenizers part a text before they look for tokens in the parts.
 _PART = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
 
 # The characters by which such tokenizers show bytes: printable ones as they are, the others from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_SHOWN = dict(zip(sorted(set(range(256)) - _PRINTABLE), range(256, 512)))
+_OTHERS = dict(zip(sorted(set(range(256)) - _PRINTABLE), range(256, 512)))
+_SHOWN = "".join(chr(_OTHERS.get(byte, byte)) for byte in range(256))
 
 
 class LengthSums:
@@ -167,8 +171,8 @@ class _Parts(dict):
         self.model = tokenizer.model
 
     def __missing__(self, part: str) -> bytes:
-        found = self.model.tokenize(part.encode().decode("latin-1").translate(_SHOWN))
-        self[part] = ids = array("I", [token.id for token in found]).tobytes()
+        found = self.model.tokenize(charmap_decode(part.encode(), "strict", _SHOWN)[0])
+        self[part] = ids = array("I", map(_ID, found)).tobytes()
         return ids
 
 
