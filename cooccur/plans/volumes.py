@@ -20,6 +20,8 @@ from cooccur.sources.documents import tokens
 
 # Tokens quoted on each side of a cited pair.
 CONTEXT = 5
+# Characters of text whose n-grams a task counts at a time.
+TEXT_PER_TASK = 1 << 21
 
 
 def stated_year(published: Column) -> Column:
@@ -28,37 +30,53 @@ def stated_year(published: Column) -> Column:
     return F.when(stated.rlike(r"\A[0-9]{4}\z"), stated.try_cast("int"))
 
 
-def volume_tokens(volumes: DataFrame, pages: DataFrame) -> DataFrame:
-    """(volume_id, page_no, corpus, year, tokens) of the newest scan of every page.
+def tasks_for(pages: DataFrame) -> int:
+    """Tasks that keep the n-grams of each small: they take far more memory than their text."""
+    characters = pages.agg(F.sum(F.length("text"))).first()[0] or 0
+    return max(pages.sparkSession.sparkContext.defaultParallelism, -(-characters // TEXT_PER_TASK))
+
+
+def volume_tokens(volumes: DataFrame, pages: DataFrame, tasks: int | None = None) -> DataFrame:
+    """(volume_id, page_no, corpus, year, tokens) of the newest scan of every page, in ``tasks`` parts if given.
 
     ``year`` is null for undated volumes.  A null text has null tokens."""
     newest = pages.groupBy("volume_id", "page_no").agg(F.max_by("text", "page_id").alias("text"))
     dated = volumes.select("volume_id", "corpus", stated_year(F.col("published")).alias("year"))
-    return evaluate_once(
-        newest.join(dated, "volume_id"), ["volume_id", "page_no", "corpus", "year"], tokens=tokens(F.col("text"))
-    )
+    texts = newest.join(dated, "volume_id")
+    if tasks:
+        texts = texts.repartition(tasks, "volume_id", "page_no")
+    return evaluate_once(texts, ["volume_id", "page_no", "corpus", "year"], tokens=tokens(F.col("text")))
 
 
 # ---- n-gram corpus ---------------------------------------------------------------
 
 
-def ngram_counts(pages: DataFrame) -> DataFrame:
+def _repeats(items: Column) -> Column:
+    """Array of (ngram, n): each distinct item of an array without nulls, and how often it is there."""
+    # A sorted array has the copies side by side: a run ends where the next one starts.
+    starts = lambda found: F.filter(F.sequence(F.lit(1), F.size(found)), lambda i: (i == 1) | (F.get(found, i - 1) != F.get(found, i - 2)))
+    lengths = lambda found, at: F.transform(
+        at, lambda i, k: F.struct(F.get(found, i - 1).alias("ngram"), (F.coalesce(F.get(at, k + 1), F.size(found) + 1) - i).alias("n"))
+    )
+    runs = lambda found: F.transform(F.array(starts(found)), lambda at: lengths(found, at))[0]
+    none = F.array().cast("array<struct<ngram:string,n:int>>")
+    return F.when(F.size(items) > 0, F.transform(F.array(F.sort_array(items)), runs)[0]).otherwise(none)
+
+
+def ngram_counts(pages: DataFrame, tasks: int) -> DataFrame:
     """(corpus, gram, ngram, year, match_count, page_count, volume_count) of the
-    dated ``pages`` with their tokens.
+    dated ``pages`` with their tokens, a row per page.
 
-    Counts are summed by page, then by volume, then in all, so that an n-gram on
-    every page is added up in many tasks and no distinct values are gathered."""
+    Counts are summed within the page's row, then by volume, then in all, so that an
+    n-gram on every page is added up in ``tasks`` tasks and no distinct values are gathered."""
     last = F.greatest(F.size("tokens") - 1, F.lit(0))
     pairs = F.zip_with(F.slice("tokens", 1, last), F.slice("tokens", 2, last), lambda a, b: F.concat_ws(" ", a, b))
-    of_length = lambda gram, ngrams: F.struct(F.lit(gram).alias("gram"), ngrams.alias("ngrams"))
+    of_length = lambda gram, ngrams: F.struct(F.lit(gram).alias("gram"), _repeats(ngrams).alias("ngrams"))
     grams = F.array(of_length(1, F.col("tokens")), of_length(2, pairs))
-    by_gram = pages.where("year is not null").select("volume_id", "page_no", "corpus", "year", F.inline(grams))
-    found = by_gram.withColumn("ngram", F.explode("ngrams"))
+    by_gram = pages.where("year is not null").select("volume_id", "corpus", "year", F.inline(grams))
+    by_page = by_gram.select("volume_id", "corpus", "year", "gram", F.inline("ngrams")).repartition(tasks, "volume_id", "ngram")
     key = ["corpus", "gram", "ngram", "year"]
-    by_page = found.groupBy("volume_id", "page_no", *key).agg(F.count(F.lit(1)).alias("match_count"))
-    by_volume = by_page.groupBy("volume_id", *key).agg(
-        F.sum("match_count").alias("match_count"), F.count(F.lit(1)).alias("page_count")
-    )
+    by_volume = by_page.groupBy("volume_id", *key).agg(F.sum("n").alias("match_count"), F.count(F.lit(1)).alias("page_count"))
     return by_volume.groupBy(*key).agg(
         F.sum("match_count").alias("match_count"),
         F.sum("page_count").alias("page_count"),
@@ -75,7 +93,8 @@ def build_ngram_corpus(volumes: DataFrame, pages: DataFrame, output_dir: str) ->
     spark = volumes.sparkSession
     storage.require_absent(spark, output_dir)
     volumes.where(stated_year(F.col("published")).isNull()).write.parquet(f"{output_dir}/undated")
-    ngram_counts(volume_tokens(volumes, pages)).write.parquet(f"{output_dir}/counts")
+    tasks = tasks_for(pages)
+    ngram_counts(volume_tokens(volumes, pages, tasks), tasks).write.parquet(f"{output_dir}/counts")
     counted = spark.read.parquet(f"{output_dir}/counts")
     fields = [F.col(c).cast("string") for c in ("ngram", "year", "match_count", "page_count", "volume_count")]
     lines = counted.select("corpus", "gram", F.concat_ws("\t", *fields).alias("value"))

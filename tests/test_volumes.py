@@ -124,3 +124,14 @@ def test_report_equals_that_of_the_written_lines(spark, inputs, scratch):
     expected = CollocationJob(*[records(spark, rows) for rows in tables], stops, k=3).report
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect())) and found.count()
     assert spark.read.parquet(f"{scratch}/report/ngrams/undated").count() == 3
+
+
+def test_counting_tasks_grow_with_the_text(spark, monkeypatch):
+    monkeypatch.setattr(plans, "TEXT_PER_TASK", 4)
+    pages = spark.createDataFrame([(n, 1, n, "a b, a b") for n in range(40)], "page_id bigint, volume_id bigint, page_no int, text string")
+    volumes = spark.createDataFrame([(1, "eng", None, "1901")], "volume_id bigint, corpus string, title string, published string")
+    tasks = plans.tasks_for(pages)
+    assert tasks == 80
+    assert plans.volume_tokens(volumes, pages, tasks).rdd.getNumPartitions() == tasks
+    counted = {row["ngram"]: tuple(row)[4:] for row in plans.ngram_counts(plans.volume_tokens(volumes, pages, tasks), tasks).collect()}
+    assert counted == {"a": (80, 40, 1), "b": (80, 40, 1), ",": (40, 40, 1), "a b": (80, 40, 1), "b ,": (40, 40, 1), ", a": (40, 40, 1)}
