@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cooccur.functions.parsing import evaluate_once
 from cooccur.functions.text import decade_of
-from cooccur.operators.sizing import side_table
+from cooccur.operators.sizing import shuffle_tasks, side_table
 from cooccur.plans import storage
 from cooccur.plans.collocations import DEFAULT_K, CollocationJob
 from cooccur.sources import stages, tables
@@ -94,7 +94,8 @@ def build_ngram_corpus(volumes: DataFrame, pages: DataFrame, output_dir: str) ->
     storage.require_absent(spark, output_dir)
     volumes.where(stated_year(F.col("published")).isNull()).write.parquet(f"{output_dir}/undated")
     tasks = tasks_for(pages)
-    ngram_counts(volume_tokens(volumes, pages, tasks), tasks).write.parquet(f"{output_dir}/counts")
+    with shuffle_tasks(spark, tasks):
+        ngram_counts(volume_tokens(volumes, pages, tasks), tasks).write.parquet(f"{output_dir}/counts")
     counted = spark.read.parquet(f"{output_dir}/counts")
     fields = [F.col(c).cast("string") for c in ("ngram", "year", "match_count", "page_count", "volume_count")]
     lines = counted.select("corpus", "gram", F.concat_ws("\t", *fields).alias("value"))
@@ -114,12 +115,14 @@ def run_volume_report(volumes: DataFrame, pages: DataFrame, stopword_lines: Data
     ``output_dir``, which must not exist, gets ``ngrams`` (the n-gram corpus, with the
     undated volumes), ``report`` (typed) and ``report_text`` (lines 'decade w1 w2<TAB>llr',
     each decade together, best first)."""
-    storage.require_absent(volumes.sparkSession, output_dir)
+    spark = volumes.sparkSession
+    storage.require_absent(spark, output_dir)
     counted = build_ngram_corpus(volumes, pages, f"{output_dir}/ngrams")
     typed = counted.select("gram", "corpus", F.lit(None).cast("bigint").alias("rec_key"), "ngram", "year", F.col("match_count").alias("occurrences"))
     unigrams, bigrams = (typed.where(F.col("gram") == gram).drop("gram") for gram in (1, 2))
-    CollocationJob.from_typed(unigrams, bigrams, stopword_lines, k).report.write.parquet(f"{output_dir}/report")
-    stored = volumes.sparkSession.read.parquet(f"{output_dir}/report")
+    with shuffle_tasks(spark, tasks_for(pages)):
+        CollocationJob.from_typed(unigrams, bigrams, stopword_lines, k).report.write.parquet(f"{output_dir}/report")
+    stored = spark.read.parquet(f"{output_dir}/report")
     stages.write_report(stored, f"{output_dir}/report_text")
     return stored
 

@@ -8,8 +8,10 @@ from collections import Counter, defaultdict
 import pytest
 import regex
 
+from cooccur.operators import counts
 from cooccur.plans import volumes as plans
 from cooccur.sources import schemas
+from tests.conftest import stop_lines
 
 # Made-up volumes and pages: a dated one with a rescanned page, spaces around the
 # year, a range for a year, other digits, no year, an empty page and a null text.
@@ -111,7 +113,7 @@ def test_quotations(spark, inputs):
 
 def test_report_equals_that_of_the_written_lines(spark, inputs, scratch):
     from cooccur.plans.collocations import CollocationJob
-    from tests.conftest import record_rows, records, stop_lines
+    from tests.conftest import record_rows, records
 
     stops = stop_lines(spark, ["new"]).limit(1)
     found = plans.run_volume_report(*inputs, stops, f"{scratch}/report", k=3)
@@ -135,3 +137,14 @@ def test_counting_tasks_grow_with_the_text(spark, monkeypatch):
     assert plans.volume_tokens(volumes, pages, tasks).rdd.getNumPartitions() == tasks
     counted = {row["ngram"]: tuple(row)[4:] for row in plans.ngram_counts(plans.volume_tokens(volumes, pages, tasks), tasks).collect()}
     assert counted == {"a": (80, 40, 1), "b": (80, 40, 1), ",": (40, 40, 1), "a b": (80, 40, 1), "b ,": (40, 40, 1), ", a": (40, 40, 1)}
+
+
+def test_report_shuffles_grow_with_the_text(spark, inputs, scratch, monkeypatch):
+    monkeypatch.setattr(plans, "TEXT_PER_TASK", 4)
+    before, seen = spark.conf.get("spark.sql.shuffle.partitions"), []
+    summed = counts.pair_counts
+    monkeypatch.setattr(counts, "pair_counts", lambda kept: seen.append(spark.conf.get("spark.sql.shuffle.partitions")) or summed(kept))
+    tasks = plans.tasks_for(inputs[1])
+    assert tasks > int(before)
+    plans.run_volume_report(*inputs, stop_lines(spark, ["new"]), f"{scratch}/report")
+    assert seen == [str(tasks)] and spark.conf.get("spark.sql.shuffle.partitions") == before
