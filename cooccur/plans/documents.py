@@ -62,14 +62,15 @@ def collocations_from_documents(
 ) -> DataFrame:
     """Top k collocations per decade of a document corpus, under ``corpus``.
 
-    The combined counts are persisted for the run: the totals check, the
-    word counts and the pair counts all read them.  The report is stored
-    in a fresh run folder and read back."""
+    The combined counts are persisted for the run, as words and pairs are both
+    taken from them.  The words, a small part that the totals and both joins
+    read, are kept apart.  The report is stored in a fresh run folder and read back."""
     combined = document_counts(docs, stop_entries).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        words = combined.where(F.col("w2").isNull()).select(
+        found = combined.where(F.col("w2").isNull()).select(
             F.lit(corpus).alias("corpus"), "decade", F.col("w1").alias("word"), F.col("count").alias("c")
         )
+        words = storage.checkpointed(found)
         pairs = combined.where(F.col("w2").isNotNull()).select(
             F.lit(corpus).alias("corpus"), "decade", "w1", "w2", F.col("count").alias("c12")
         )

@@ -7,7 +7,7 @@ from decimal import Decimal, getcontext
 import pytest
 from pyspark.sql import functions as F
 
-from cooccur.functions.scoring import binomial_parameters, g2_score, is_undefined, product_score, zero_if_undefined
+from cooccur.functions.scoring import binomial_parameters, excess, g2_score, is_undefined, product_score, zero_if_undefined
 
 getcontext().prec = 60
 
@@ -94,3 +94,10 @@ def test_binomial_parameter_fallbacks(spark):
     assert rows[1].p2 == 7.5
     assert rows[2].p == pytest.approx(0.2) and rows[2].p1 == pytest.approx(0.5)
     assert rows[2].p2 == pytest.approx(15 / 90)
+
+
+def test_excess_is_exact_on_both_sides_of_64_bits(spark):
+    rows = [(3, 5, 2, 4_000_001), (2**31, 2**31 - 1, 2**31 - 3, 2**31 + 1), (2**40, 2**39 + 1, 2**38, 2**41 + 3), (0, 0, 0, 0)]
+    table = spark.createDataFrame(rows, "c1 bigint, c2 bigint, c12 bigint, n bigint")
+    found = table.select("*", excess(*[table[name] for name in ("c1", "c2", "c12", "n")]).alias("excess")).collect()
+    assert {tuple(row)[:4]: row.excess for row in found} == {(c1, c2, c12, n): float(c12 * n - c1 * c2) for c1, c2, c12, n in rows}
