@@ -7,7 +7,8 @@ as vectors of that length can.
 
 The directions are found by multiplying a narrow matrix with the sparse one and its
 transpose again and again.  A multiplication is a join and a grouped sum, so neither
-matrix is ever held in one place.
+matrix is ever held in one place.  The sparse one is dealt out once by its rows and once by
+its columns; after that only the narrow one and its sums are shuffled.
 """
 
 from __future__ import annotations
@@ -16,10 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cooccur.operators import ranking
+from cooccur.operators.sizing import SHUFFLE_PARTITIONS
 from cooccur.plans import storage
 from cooccur.plans.collocations import CollocationJob
 
@@ -53,10 +56,10 @@ def weighted_pairs(pairs: DataFrame) -> DataFrame:
     return ranking.positive_association(joined).select("corpus", "w1", "w2", F.log1p(excess).alias("weight"))
 
 
-def _times(entries: DataFrame, narrow: DataFrame, by: str, to: str) -> DataFrame:
+def _times(entries: DataFrame, narrow: DataFrame, by: str, *to: str) -> DataFrame:
     """The sparse matrix of ``entries`` times a ``narrow`` one, whose rows are keyed ``by``."""
     sums = [F.sum(F.col("weight") * F.col(name)).alias(name) for name in DIRECTIONS]
-    return entries.join(narrow.drop("corpus"), by).groupBy("corpus", to).agg(*sums)
+    return entries.join(narrow.drop("corpus"), by).groupBy(*to).agg(*sums)
 
 
 def _products(narrow: DataFrame) -> dict[str, np.ndarray]:
@@ -99,9 +102,11 @@ def leading_directions(entries: DataFrame, words: DataFrame) -> DataFrame:
     start = F.xxhash64("corpus", "text")
     bits = [(F.shiftrightunsigned(start, k).bitwiseAND(1) * 2 - 1).cast("double").alias(name) for k, name in enumerate(DIRECTIONS)]
     narrow, explained, settled = words.select("corpus", "word", *bits), {}, False
+    tasks = int(entries.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    rows, columns = (entries.repartition(tasks, key).persist(StorageLevel.DISK_ONLY) for key in ("word", "partner"))
     while not settled:
-        by_partner = _times(entries, narrow, "word", "partner")
-        narrow = storage.checkpointed(_times(entries, by_partner, "partner", "word"))
+        by_partner = _times(rows, narrow, "word", "partner")
+        narrow = storage.checkpointed(_times(columns, by_partner, "partner", "corpus", "word"))
         turns, vectors, settled = {}, {}, True
         for corpus, products in _products(narrow).items():
             squares, axes = np.linalg.eigh(products)
@@ -118,6 +123,8 @@ def leading_directions(entries: DataFrame, words: DataFrame) -> DataFrame:
             explained[corpus] = now
         if not settled:
             narrow = _turned(narrow, turns)
+    rows.unpersist()
+    columns.unpersist()
     return _turned(narrow, vectors).select("corpus", "word", F.array(*DIRECTIONS[:DIMENSIONS]).alias("vector"))
 
 

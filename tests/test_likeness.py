@@ -83,3 +83,12 @@ def test_without_associated_pairs_there_are_no_words(spark):
     # The only pair of a corpus is as frequent as chance has it.
     alone = spark.createDataFrame([("eng", 190, "a", "b", 5)], PAIRS)
     assert likeness.find_words_used_alike(alone).collect() == []
+
+
+def test_rounds_read_a_matrix_that_is_dealt_out_once(spark, monkeypatch):
+    entries = spark.createDataFrame([("eng", 0, 3, 1.0), ("eng", 1, 0, 1.0)], "corpus string, word bigint, partner bigint, weight double")
+    words = spark.createDataFrame([("eng", 0, "a"), ("eng", 1, "b")], "corpus string, word bigint, text string")
+    seen, times = [], likeness._times
+    monkeypatch.setattr(likeness, "_times", lambda matrix, *rest: seen.append((id(matrix), matrix.is_cached)) or times(matrix, *rest))
+    assert likeness.leading_directions(entries, words).count() == 2
+    assert len(seen) >= 4 and len(set(seen)) == 2 and all(cached for _, cached in seen)
