@@ -11,16 +11,14 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
-from codecs import charmap_decode
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from operator import attrgetter
 
 import numpy as np
 import pandas as pd
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,22 +28,21 @@ from cooccur.llm.common import read_table, store_numbered
 SEQUENCE_TOKENS = 2048
 # Id that ends every document.
 END_OF_DOCUMENT = 0
-# Characters encoded at a time, and words whose ids are kept; both bound a worker's memory.
-CHARACTERS_AT_ONCE = 1 << 20
-WORDS_KEPT = 500_000
+# Characters of a text encoded at a time, of texts whose words are looked up together, and words (and
+# their bytes) whose ids are kept between these groups; all bound a worker's memory.
+CHARACTERS_AT_ONCE = 1 << 17
+CHARACTERS_TOGETHER = 1 << 22
+WORDS_KEPT = 2_000_000
+BYTES_KEPT = 1 << 26
+# Bytes of new words that the tokenizer gets as one text.
+BYTES_AT_ONCE = 1 << 13
 
 # No token holds a space before a word together with what comes before it, so a text may be encoded
-# in parts that start there.  Such parts: one or more characters up to the next space before a word.
-_WORD = re.compile(r"(?s).[^ ]*(?: (?!\S)[^ ]*)*")
+# in parts that start there.  The same holds for a line's end after a word.
 _NEXT_WORD = re.compile(r" (?=\S)")
-_ID = attrgetter("id")
-# How byte-level tokenizers part a text before they look for tokens in the parts.
-_PART = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
-
-# The characters by which such tokenizers show bytes: printable ones as they are, the others from 256 on.
-_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_OTHERS = dict(zip(sorted(set(range(256)) - _PRINTABLE), range(256, 512)))
-_SHOWN = "".join(chr(_OTHERS.get(byte, byte)) for byte in range(256))
+_NEXT_PART = re.compile(r" (?=\S)|(?<=\S)\n")
+# Any other space, as Arrow's functions find it; control characters count as white space here.
+_OTHER_SPACE = r" (?:[\x00-\x20\x7f-\x{a0}\pZ]|\z)"
 
 
 class LengthSums:
@@ -164,53 +161,109 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     return placed.drop("_rank", *plan.columns)
 
 
-class _Parts(dict):
-    """Ids of the parts of words, found when first asked for."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self.model = tokenizer.model
+def _text_parts(text: str) -> Iterator[tuple[str, bool]]:
+    """One or more parts of a text that can be encoded apart, and whether each is the last."""
+    start = 0
+    while cut := _NEXT_PART.search(text, start + CHARACTERS_AT_ONCE):
+        yield text[start : cut.start()], False
+        start = cut.start()
+    yield text[start:], True
 
-    def __missing__(self, part: str) -> bytes:
-        found = self.model.tokenize(charmap_decode(part.encode(), "strict", _SHOWN)[0])
-        self[part] = ids = array("I", map(_ID, found)).tobytes()
-        return ids
 
+def _together(texts: Iterable[str | None]) -> Iterator[list[tuple[str, bool]]]:
+    """Parts of the texts in groups of about ``CHARACTERS_TOGETHER``."""
+    group, size = [], 0
+    for text in texts:
+        for part in _text_parts(text or ""):
+            group.append(part)
+            size += len(part[0])
+            if size >= CHARACTERS_TOGETHER:
+                yield group
+                group, size = [], 0
+    if group:
+        yield group
 
-class _Words(dict):
-    """Ids of whole words."""
 
-    def __init__(self, parts: _Parts):
-        self.parts = parts
-
-    def __missing__(self, word: str) -> bytes:
-        self[word] = ids = b"".join([self.parts[part] for part in _PART.findall(word)])
-        return ids
+def _lists(ids: list[np.ndarray], ends: np.ndarray) -> pa.ListArray:
+    """Ids in lists that end at the given places."""
+    return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), np.concatenate([np.empty(0, np.uint32), *ids]))
 
 
 class Encoder:
-    """A byte-level tokenizer that remembers the ids of words and of their parts, as most were seen before."""
+    """A byte-level tokenizer that gets each different word once and remembers its ids, as most were seen before."""
 
     def __init__(self, definition: str):
-        self.parts = _Parts(Tokenizer.from_str(definition))
-        self.words = _Words(self.parts)
+        self.tokenizer = Tokenizer.from_str(definition)
+        # The name of a special token is ordinary text.
+        self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        # Such tokenizers show every byte of a token as one character.
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        # Words that follow a space, and the ids of each together with the space.
+        self.words, self.ids = pa.array([], pa.string()), _lists([], np.empty(0))
+
+    def _tokens(self, text: str) -> np.ndarray:
+        # The fast way leaves out the places of tokens in the text.
+        (encoded,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, np.uint32)
+
+    def _new_words(self, words: pa.StringArray) -> pa.ListArray:
+        word_ends = np.cumsum(pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+        bounds = np.flatnonzero(np.diff(word_ends // BYTES_AT_ONCE, prepend=-1, append=-1)).astype(np.int32)
+        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, words), " ") if len(words) else pa.array([], pa.string())
+        ids = [self._tokens(f" {text}") for text in joined.to_pylist()]
+        # A word's tokens are those that end within its bytes.
+        bytes_read = np.cumsum(np.concatenate([np.empty(0, np.int64), *(self.sizes[found] for found in ids)]))
+        return _lists(ids, np.searchsorted(bytes_read, word_ends, side="right"))
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text."""
+        column = pa.array(texts, pa.string())
+        if pc.any(pc.match_substring_regex(column, _OTHER_SPACE)).as_py():
+            split = pa.array(map(_NEXT_WORD.split, texts), pa.list_(pa.string()))
+        else:
+            split = pc.split_pattern(column, " ")
+        words, bounds = split.values, split.offsets.to_numpy()
+        # The first word of a text has no space before it.
+        first = np.zeros(len(words), bool)
+        first[bounds[:-1]] = True
+        heads = [self._tokens(word) for word in words.filter(pa.array(first)).to_pylist()]
+        coded = pc.if_else(pa.array(first), pa.scalar(None, pa.string()), words).dictionary_encode()
+
+        places = pc.index_in(coded.dictionary, self.words).fill_null(-1).to_numpy(zero_copy_only=False).copy()
+        new = places < 0
+        places[new] = len(self.words) + np.arange(new.sum())
+        fresh = coded.dictionary.filter(pa.array(new))
+        self.words = pa.concat_arrays([self.words, fresh])
+        self.ids = pa.concat_arrays([self.ids, self._new_words(fresh)])
+
+        wanted = np.empty(len(words), np.int64)
+        wanted[~first] = places[coded.indices.drop_null().to_numpy()]
+        wanted[first] = len(self.words) + np.arange(len(texts))
+        found = pa.concat_arrays([self.ids, _lists(heads, np.cumsum([len(head) for head in heads]))]).take(pa.array(wanted))
+        if len(self.words) > WORDS_KEPT or self.words.nbytes > BYTES_KEPT:
+            # The words of these texts are the likeliest to come again.
+            self.words, self.ids = coded.dictionary, self.ids.take(pa.array(places))
+        ids, ends = found.values.to_numpy(), found.offsets.to_numpy()[bounds]
+        return [ids[a:b] for a, b in zip(ends, ends[1:])]
+
+    def documents(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """Ids of each text without special tokens, then the id that ends a document.
 
-    def _encode(self, text: str) -> bytes:
-        for known in (self.words, self.parts):
-            if len(known) > WORDS_KEPT:
-                known.clear()
-        return b"".join(map(self.words.__getitem__, _WORD.findall(text)))
+        A text that quotes the name of a special token doesn't get the token."""
+        parts, end = [], np.array([END_OF_DOCUMENT], np.uint32)
+        for group in _together(texts):
+            for (_, last), ids in zip(group, self._encode([text for text, _ in group])):
+                parts.append(ids)
+                if last:
+                    yield np.concatenate([*parts, end]).astype("<u4", copy=False)
+                    parts = []
 
     def document(self, text: str | None) -> np.ndarray:
-        """Ids of a text without special tokens, then the id that ends a document.
-
-        A text that quotes the name of a special token doesn't get the token."""
-        parts, start, text = [], 0, text or ""
-        while start < len(text):
-            cut = _NEXT_WORD.search(text, start + CHARACTERS_AT_ONCE)
-            end = cut.start() if cut else len(text)
-            parts.append(self._encode(text[start:end]))
-            start = end
-        return np.append(np.frombuffer(b"".join(parts), dtype=np.uint32), np.uint32(END_OF_DOCUMENT)).astype("<u4", copy=False)
+        """Ids of one text, as ``documents`` gives them."""
+        (ids,) = self.documents([text])
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -233,8 +286,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFra
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             rows = []
-            for text in texts:
-                ids = _encoder(definition).document(text)
+            for ids in _encoder(definition).documents(texts):
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 starts = [max(0, end - capacity) for end in ends]
                 rows.append([{"piece": n, "start": a, "ids": ids[a:b].tobytes()} for n, (a, b) in enumerate(zip(starts, ends))])

@@ -93,3 +93,33 @@ def test_words_encoded_apart_give_the_ids_of_the_whole_text(tokenizer_path, monk
         text = "".join(draw.choices(pieces, k=draw.randint(0, 12)))
         expected = tokenizer.encode(text, add_special_tokens=False).ids
         assert encoder.document(text).tolist() == [*expected, 0], repr(text)
+
+
+@pytest.mark.parametrize("together, kept, at_once", [(1 << 24, 500, 1 << 13), (1, 500, 1), (60, 5, 8), (200, 0, 1 << 13)])
+def test_texts_encoded_together_give_the_ids_of_each(tokenizer_path, monkeypatch, together, kept, at_once):
+    monkeypatch.setattr(packing, "CHARACTERS_TOGETHER", together)
+    monkeypatch.setattr(packing, "WORDS_KEPT", kept)
+    monkeypatch.setattr(packing, "BYTES_AT_ONCE", at_once)
+    encoder = packing.Encoder(open(tokenizer_path, encoding="utf-8").read())
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.encode_special_tokens = True
+    draw = random.Random(2)
+    pieces = [" ", " ", "  ", "\n", "\r", "\x1c", "\u2003", "don't", "word", "Été,", "42", "漢字", "🙂", "<|endoftext|>"]
+    for n in range(60):
+        # Every other group of texts has single spaces only.
+        gap, choice = (" ", pieces[7:]) if n % 2 else ("", pieces)
+        texts = [None, "", *(gap.join(draw.choices(choice, k=draw.randint(0, 12))) for _ in range(draw.randint(0, 9)))]
+        expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]
+        assert [ids.tolist() for ids in encoder.documents(texts)] == expected
+    assert list(encoder.documents([])) == []
+
+
+def test_the_tokenizer_gets_each_different_word_once(tokenizer_path, monkeypatch):
+    monkeypatch.setattr(packing, "CHARACTERS_TOGETHER", 1000)
+    encoder = packing.Encoder(open(tokenizer_path, encoding="utf-8").read())
+    tokens, given = encoder._tokens, Counter()
+    monkeypatch.setattr(encoder, "_tokens", lambda text: given.update(text.split()) or tokens(text))
+    words = [f"w{n}" for n in range(300)]
+    for _ in range(3):
+        assert len(list(encoder.documents("First " + " ".join(words[n : n + 50]) for n in range(0, 250, 10)))) == 25
+    assert {given[word] for word in words[:290]} == {1}
